@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Optional 0x prefix, then one or more hex digits; group 1 holds the digits.
+# Optional 0x prefix, leading zeros, then the significant hex digits (group 1).
+_HEX_SIG_RE = r"^(?:0[xX])?0*([0-9a-fA-F]+)$"
 _HEX_RE = r"^(?:0[xX])?([0-9a-fA-F]+)$"
 
 LONG_MAX_HEX_DIGITS = 16
@@ -27,67 +28,65 @@ _LIMB_HEX = 7
 _N_LIMBS = 10            # 70 hex digits >= 64
 _OUT_BASE = 10**9        # output digit groups of nine decimal digits
 _N_OUT = 9               # 81 decimal digits >= 78
+_TWO_64 = "18446744073709551616"
 
 
 def hex_digits(c: Column) -> Column:
-    """Significant hex digits in lower case ('0' for zero); null when not valid hex."""
-    raw = F.regexp_extract(c, _HEX_RE, 1)
-    sig = F.regexp_replace(F.lower(raw), "^0+", "")
-    return F.when(c.isNull() | (raw == ""), F.lit(None)).otherwise(
-        F.when(sig == "", F.lit("0")).otherwise(sig)
-    )
+    """Significant hex digits ('0' for zero); null when absent or not valid hex.
+
+    One regular expression both validates and strips the prefix and leading zeros.
+    """
+    return F.nullif(F.regexp_extract(c, _HEX_SIG_RE, 1), F.lit(""))
 
 
 def is_hex(c: Column) -> Column:
     """True when the text is hex digits with an optional 0x prefix (null stays null)."""
-    return F.when(c.isNull(), F.lit(None)).otherwise(c.rlike(_HEX_RE))
-
-
-def _fits_long(sig: Column) -> Column:
-    n = F.length(sig)
-    return (n < LONG_MAX_HEX_DIGITS) | (
-        (n == LONG_MAX_HEX_DIGITS) & (F.substring(sig, 1, 1) <= F.lit("7"))
-    )
+    return c.rlike(_HEX_RE)
 
 
 def hex_to_long(c: Column) -> Column:
     """Hex quantity as a signed 64-bit integer; null when absent, malformed or >= 2^63."""
     sig = hex_digits(c)
-    return F.when(sig.isNotNull() & _fits_long(sig), F.conv(sig, 16, 10).cast("long"))
+    n = F.length(sig)
+    fits = (n < LONG_MAX_HEX_DIGITS) | ((n == LONG_MAX_HEX_DIGITS) & (F.substring(sig, 1, 1) <= F.lit("7")))
+    return F.when(fits, F.conv(sig, 16, 10).cast("long"))
 
 
 def long_quantity_ok(c: Column) -> Column:
     """False for present text that is not a valid quantity below 2^63; true when absent."""
-    sig = hex_digits(c)
-    return c.isNull() | (sig.isNotNull() & _fits_long(sig))
+    return c.isNull() | hex_to_long(c).isNotNull()
 
 
-def hex_to_dec38(c: Column) -> Column:
-    """Hex quantity as decimal(38,0); null when absent, malformed or >= 10^38."""
-    sig = hex_digits(c)
+def present_ok(raw: Column, typed: Column) -> Column:
+    """Validity from an already decoded column: absent is fine, present must decode."""
+    return raw.isNull() | typed.isNotNull()
+
+
+def _dec38_of_sig(sig: Column) -> Column:
+    n = F.length(sig)
     padded = F.lpad(sig, 32, "0")
     hi = F.conv(F.substring(padded, 1, 16), 16, 10).cast("decimal(20,0)")
     lo = F.conv(F.substring(padded, 17, 16), 16, 10).cast("decimal(20,0)")
-    wide = F.try_add(F.try_multiply(hi, F.lit("18446744073709551616").cast("decimal(20,0)")), lo)
-    small = F.conv(sig, 16, 10).cast("decimal(38,0)")
+    wide = F.try_add(F.try_multiply(hi, F.lit(_TWO_64).cast("decimal(20,0)")), lo)
     return (
-        F.when(sig.isNull() | (F.length(sig) > 32), F.lit(None).cast("decimal(38,0)"))
-        .when(F.length(sig) <= 15, small)
-        .otherwise(wide.cast("decimal(38,0)"))
+        F.when(n <= 15, F.conv(sig, 16, 10).cast("decimal(38,0)"))
+        .when(n <= 32, wide.cast("decimal(38,0)"))
     )
 
 
+def hex_to_dec38(c: Column) -> Column:
+    """Hex quantity as decimal(38,0); null when absent, malformed or >= 10^38."""
+    return _dec38_of_sig(hex_digits(c))
+
+
 def dec38_quantity_ok(c: Column) -> Column:
     """False for present text that is not valid hex below 10^38; true when absent."""
     return c.isNull() | hex_to_dec38(c).isNotNull()
 
 
 def uint256_ok(c: Column) -> Column:
-    """True when the text is valid hex of at most 64 digits (leading zeros allowed)."""
-    raw = F.regexp_extract(c, _HEX_RE, 1)
-    return c.isNotNull() & (raw != "") & (F.length(raw) <= 64)
-
-
+    """True when the text is valid hex of at most 64 significant digits."""
+    return F.coalesce(F.length(hex_digits(c)) <= 64, F.lit(False))
 
 
 def uint256_text(c: Column) -> Column:
@@ -100,15 +99,11 @@ def uint256_text(c: Column) -> Column:
     """
     sig = hex_digits(c)
     n = F.length(sig)
-    padded = F.lpad(sig, 32, "0")
-    hi = F.conv(F.substring(padded, 1, 16), 16, 10).cast("decimal(20,0)")
-    lo = F.conv(F.substring(padded, 17, 16), 16, 10).cast("decimal(20,0)")
-    mid = F.try_add(F.try_multiply(hi, F.lit("18446744073709551616").cast("decimal(20,0)")), lo)
+    mid = _dec38_of_sig(sig)
     return (
-        F.when(sig.isNull() | (n > 64), F.lit(None).cast("string"))
-        .when(n <= 15, F.conv(sig, 16, 10))
-        .when((n <= 32) & mid.isNotNull(), mid.cast("decimal(38,0)").cast("string"))
-        .otherwise(_fold_text(sig))
+        F.when(n <= 15, F.conv(sig, 16, 10))
+        .when(mid.isNotNull(), mid.cast("string"))
+        .when(n <= 64, _fold_text(sig))
     )
 
 
