@@ -90,57 +90,74 @@ def uint256_ok(c: Column) -> Column:
 
 
 def uint256_text(c: Column) -> Column:
-    """Exact base-10 text of a hex quantity of up to 256 bits.
+    """Exact base-10 text of a hex quantity of up to 256 bits, as one column expression.
 
     Null when the input is absent, not hex, or longer than 64 significant
-    digits; '0' for zero; no leading zeros. Three tiers keep the common case
-    cheap: ``conv`` below 2^60, ``decimal(38,0)`` arithmetic below 10^38, and
-    a compact higher-order fold over 28-bit limbs for anything wider.
+    digits; '0' for zero; no leading zeros. Prefer ``with_uint256_text`` on
+    wide tables: it stages the work so each projection stays small.
     """
     sig = hex_digits(c)
-    n = F.length(sig)
-    mid = _dec38_of_sig(sig)
-    return (
-        F.when(n <= 15, F.conv(sig, 16, 10))
-        .when(mid.isNotNull(), mid.cast("string"))
-        .when(n <= 64, _fold_text(sig))
-    )
-
-
-def _fold_text(sig: Column) -> Column:
-    """Horner's rule over ten 28-bit limbs, keeping nine base-10^9 digit groups.
-
-    The running value lives in an array, lowest group first; each step
-    multiplies it by 2^28 and adds the next limb. Every intermediate stays
-    below 2^63: a group (< 10^9) times 2^28 plus a carry (< 2^29).
-    """
-    base = F.lit(_OUT_BASE).cast("long")
-    shift = F.lit(1 << _LIMB_BITS).cast("long")
+    return _text_of_limbs(sig, _limbs_of(sig))
 
-    def limb(i: Column) -> Column:
-        return F.conv(F.substring(F.lpad(sig, _LIMB_HEX * _N_LIMBS, "0"), 1, 70)
-                      .substr(i * _LIMB_HEX + 1, F.lit(_LIMB_HEX)), 16, 10).cast("long")
 
-    limbs = F.transform(F.sequence(F.lit(0), F.lit(_N_LIMBS - 1)), limb)
+def _limbs_of(sig: Column) -> list[Column]:
+    """Ten 28-bit limbs of the significant digits, lowest first (only for wide values)."""
+    padded = F.lpad(sig, _LIMB_HEX * _N_LIMBS, "0")
+    wide = F.length(sig) > 15
+    return [
+        F.when(wide, F.conv(F.substring(padded, _LIMB_HEX * (_N_LIMBS - 1 - i) + 1, _LIMB_HEX), 16, 10)
+               .cast("long"))
+        for i in range(_N_LIMBS)
+    ]
 
-    def step(acc: Column, w: Column) -> Column:
-        def inner(st: Column, k: Column) -> Column:
-            v = acc[k] * shift + st["c"]
-            return F.struct(F.concat(st["d"], F.array(v % base)).alias("d"),
-                            F.call_function("div", v, base).alias("c"))
 
-        init = F.struct(F.array().cast("array<bigint>").alias("d"), w.alias("c"))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(_N_OUT - 1)), init, inner, lambda st: st["d"])
+def _text_of_limbs(sig: Column, limbs: list[Column]) -> Column:
+    """Base-10 text from the significant digits and their limbs.
 
-    groups = F.aggregate(limbs, F.array_repeat(F.lit(0).cast("long"), _N_OUT), step)
-    digits = F.array_join(F.transform(F.reverse(groups), lambda x: F.lpad(x.cast("string"), 9, "0")), "")
+    Up to 15 digits ``conv`` is exact. Wider values use flat limb arithmetic:
+    output group ``k`` (base 10^9, lowest first) is ``carry + sum_i w[i] * D[i][k]``
+    where ``D[i][k]`` is base-10^9 digit ``k`` of 2^(28 i), a constant. Every
+    partial sum stays below 2^62, so plain ``long`` arithmetic is exact.
+    """
+    n = F.length(sig)
+    base = F.lit(_OUT_BASE).cast("long")
+    groups = []
+    carry = F.lit(0).cast("long")
+    for k in range(_N_OUT):
+        total = carry
+        for i in range(_N_LIMBS):
+            d = (1 << (_LIMB_BITS * i)) // (_OUT_BASE ** k) % _OUT_BASE
+            if d:
+                total = total + limbs[i] * F.lit(d).cast("long")
+        groups.append(F.pmod(total, base))
+        carry = F.call_function("div", total, base)
+    digits = F.concat(*[F.lpad(g.cast("string"), 9, "0") for g in reversed(groups)])
     text = F.regexp_replace(digits, "^0+", "")
-    return F.when(text == "", F.lit("0")).otherwise(text)
+    return (
+        F.when(n <= 15, F.conv(sig, 16, 10))
+        .when(n <= 64, F.when(text == "", F.lit("0")).otherwise(text))
+    )
 
 
 def with_uint256_text(df: DataFrame, pairs: list[tuple[Column, str]]) -> DataFrame:
-    """Add ``uint256_text`` columns for several (hex column, output name) pairs."""
-    return df.withColumns({out: uint256_text(src) for src, out in pairs})
+    """Add exact base-10 text columns for several (hex column, output name) pairs.
+
+    Staged in three projections (significant digits, limbs, text) so that
+    the regular expression runs once per value and each generated method stays
+    small enough for whole-stage codegen.
+    """
+    sig_cols = {f"_sig_{out}": hex_digits(src) for src, out in pairs}
+    df = df.withColumns(sig_cols)
+    limb_cols = {}
+    for _, out in pairs:
+        for i, limb in enumerate(_limbs_of(F.col(f"_sig_{out}"))):
+            limb_cols[f"_w{i}_{out}"] = limb
+    df = df.withColumns(limb_cols)
+    df = df.withColumns({
+        out: _text_of_limbs(F.col(f"_sig_{out}"), [F.col(f"_w{i}_{out}") for i in range(_N_LIMBS)])
+        for _, out in pairs
+    })
+    return df.drop(*sig_cols, *limb_cols)
 
 
 # ---------------------------------------------------------------------------

@@ -91,17 +91,12 @@ def decode_receipts(raw_receipts: DataFrame) -> DataFrame:
     lists = parse_receipt_lists(raw_receipts)
     exploded = lists.select("chain_id", "key_block", F.posexplode("receipts").alias("pos", "r"))
     cols = receipt_columns(F.col("r"), F.col("chain_id"))
+    names = ["tx_hash", "tx_index", "receipt_type", "status", "from_address", "to_address",
+             "contract_address", "gas_used", "effective_gas_price", "cumulative_gas_used", "n_logs",
+             "l1_batch_number", "l1_batch_tx_index"]
     return exploded.select(
         "chain_id", F.col("key_block").alias("block_number"), F.col("pos").cast("long").alias("pos"),
-        cols["tx_hash"], cols["tx_index"], cols["receipt_type"], cols["status"],
-        cols["from_address"], cols["to_address"], cols["contract_address"], cols["gas_used"],
-        cols["effective_gas_price"], cols["cumulative_gas_used"], cols["n_logs"],
-        cols["l1_batch_number"], cols["l1_batch_tx_index"],
-    ).select(
-        "chain_id", "block_number", "pos", F.col("tx_hash").alias("tx_hash"), "tx_index",
-        F.col("receipt_type"), "status", "from_address", "to_address", "contract_address",
-        "gas_used", "effective_gas_price", "cumulative_gas_used", "n_logs",
-        "l1_batch_number", "l1_batch_tx_index",
+        *[cols[n].alias(n) for n in names],
     )
 
 

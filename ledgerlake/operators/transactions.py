@@ -127,7 +127,7 @@ def explode_transactions(raw_blocks: DataFrame) -> DataFrame:
     rows = rows.select("chain_id", "key_block", "pos", *parse_tx(F.col("tx")))
     f = tx_fields(F.col("chain_id"))
     supported = f["type_known"] & f["keys_ok"]
-    return rows.select(
+    out = rows.select(
         "chain_id", F.col("key_block").alias("block_number"), F.col("pos").cast("long").alias("pos"),
         f["tx_hash"].alias("tx_hash"), f["tx_type"].alias("tx_type"), f["nonce"].alias("nonce"),
         f["input"].alias("input"), f["value_hex"].alias("value_hex"), f["gas_limit"].alias("gas_limit"),
@@ -138,7 +138,8 @@ def explode_transactions(raw_blocks: DataFrame) -> DataFrame:
         f["tx_l1_batch_number"].alias("l1_batch_number"),
         f["tx_l1_batch_tx_index"].alias("l1_batch_tx_index"),
         supported.alias("supported"),
-    ).withColumn("value", hexnum.uint256_text(F.col("value_hex"))).select(
+    )
+    return hexnum.with_uint256_text(out, [(F.col("value_hex"), "value")]).select(
         "chain_id", "block_number", "pos", "tx_hash", "tx_type", "nonce", "input", "value",
         "gas_limit", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas",
         "max_fee_per_blob_gas", "blob_versioned_hashes", "l1_batch_number", "l1_batch_tx_index",
@@ -218,7 +219,7 @@ def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
     so the lookup join carries a handful of rows on its probe side.
     """
     rows = _typed_pairs(decoded_blocks, raw_receipts).where(F.col("reject_reason").isNull())
-    rows = rows.withColumn("value", hexnum.uint256_text(F.col("value_hex")))
+    rows = hexnum.with_uint256_text(rows, [(F.col("value_hex"), "value")])
     same = rows.where(F.col("block_number") == F.col("key_block"))
     other = rows.where(~F.coalesce(F.col("block_number") == F.col("key_block"), F.lit(False))).drop("time_s")
     if blocks_table is None:

@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "ledgerlake",
     settings.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "16g",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     })
