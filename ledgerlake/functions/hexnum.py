@@ -46,12 +46,35 @@ def is_hex(c: Column) -> Column:
 
 def hex_to_long(c: Column) -> Column:
     """Hex quantity as a signed 64-bit integer; null when absent, malformed or >= 2^63."""
-    sig = hex_digits(c)
+    return _long_of_sig(hex_digits(c))
+
+
+def _long_of_sig(sig: Column) -> Column:
     n = F.length(sig)
     fits = (n < LONG_MAX_HEX_DIGITS) | ((n == LONG_MAX_HEX_DIGITS) & (F.substring(sig, 1, 1) <= F.lit("7")))
     return F.when(fits, F.conv(sig, 16, 10).cast("long"))
 
 
+def with_quantities(df: DataFrame, specs: list[tuple[str, Column, str]]) -> DataFrame:
+    """Decode several hex quantities at once: for each (name, raw text, kind) add ``name`` and ``name_ok``.
+
+    ``kind`` is ``long`` (below 2^63) or ``dec38`` (below 10^38). ``name_ok``
+    is true when the raw text is absent or decodes. The work is staged in
+    separate projections (digits, value, validity) so each regular expression
+    runs once per value and generated methods stay small.
+    """
+    raw = {f"_raw_{n}": c for n, c, _ in specs}
+    df = df.withColumns(raw)
+    sig = {f"_sig_{n}": hex_digits(F.col(f"_raw_{n}")) for n, _, _ in specs}
+    df = df.withColumns(sig)
+    df = df.withColumns({
+        n: (_long_of_sig(F.col(f"_sig_{n}")) if kind == "long" else _dec38_of_sig(F.col(f"_sig_{n}")))
+        for n, _, kind in specs
+    })
+    df = df.withColumns({f"{n}_ok": F.col(f"_raw_{n}").isNull() | F.col(n).isNotNull() for n, _, _ in specs})
+    return df.drop(*raw, *sig)
+
+
 def long_quantity_ok(c: Column) -> Column:
     """False for present text that is not a valid quantity below 2^63; true when absent."""
     return c.isNull() | hex_to_long(c).isNotNull()

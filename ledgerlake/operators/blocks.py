@@ -93,50 +93,41 @@ def decode_blocks(raw_blocks: DataFrame) -> DataFrame:
         F.when(is_object, p).alias("p"),
     )
     zk = chains.is_zksync(F.col("chain_id"))
-    cols = {}
-    oks = []
-    for key, name, required in LONG_FIELDS:
-        raw = F.col(f"p.{key}")
-        cols[name] = hexnum.hex_to_long(raw)
-        ok = hexnum.long_quantity_ok(raw)
-        if required:
-            ok = ok & raw.isNotNull()
-        oks.append(ok)
-    for key, name in ZKSYNC_LONG_FIELDS:
-        raw = F.when(zk, F.col(f"p.{key}"))
-        cols[name] = hexnum.hex_to_long(raw)
-        oks.append(hexnum.long_quantity_ok(raw))
-    for key, name in REQUIRED_TEXT:
-        cols[name] = F.col(f"p.{key}")
+    specs = [(name, F.col(f"p.{key}"), "long") for key, name, _ in LONG_FIELDS]
+    specs += [(name, F.when(zk, F.col(f"p.{key}")), "long") for key, name in ZKSYNC_LONG_FIELDS]
+    df = hexnum.with_quantities(df, specs)
+    oks = [F.col(f"{name}_ok") for name, _, _ in specs]
+    oks += [F.col(f"p.{key}").isNotNull() for key, _, required in LONG_FIELDS if required]
+    cols = {name: F.col(f"p.{key}") for key, name in REQUIRED_TEXT}
     cols["nonce"] = F.col("p.nonce")
     cols["withdrawals_root"] = F.col("p.withdrawalsRoot")
     cols["difficulty_hex"] = F.col("p.difficulty")
     cols["total_difficulty_hex"] = F.col("p.totalDifficulty")
     cols["txs"] = F.col("p.transactions")
+    cols["header_ok"] = _all(oks)
+    cols["body"] = F.when(~F.col("is_object") | F.col("p").isNull(), F.lit(BODY_NULL)) \
+        .otherwise(_body_kind(F.col("p.transactions")))
     df = df.withColumns(cols)
-    diff_ok = hexnum.uint256_ok(F.col("difficulty_hex")) & (
-        F.col("total_difficulty_hex").isNull() | hexnum.uint256_ok(F.col("total_difficulty_hex"))
-    )
-    df = df.withColumns({
-        "header_ok": _all(oks),
-        "quantities_ok": _all(oks + [diff_ok]),
-        "texts_ok": _all([F.col(name).isNotNull() for _, name in REQUIRED_TEXT]),
-        "body": F.when(~F.col("is_object") | F.col("p").isNull(), F.lit(BODY_NULL))
-                 .otherwise(_body_kind(F.col("txs"))),
-        "n_tx": F.when(F.col("txs").isNotNull(), F.size("txs").cast("long")),
-    })
+    df = df.drop("p", *[f"{name}_ok" for name, _, _ in specs])
     df = hexnum.with_uint256_text(df, [
         (F.col("difficulty_hex"), "difficulty"),
         (F.col("total_difficulty_hex"), "total_difficulty"),
     ])
+    diff_ok = F.col("difficulty").isNotNull() & (
+        F.col("total_difficulty_hex").isNull() | F.col("total_difficulty").isNotNull())
     secs = timefn.repaired_seconds(F.col("block_number"), F.col("timestamp_s"))
     df = df.withColumns({
+        "quantities_ok": F.col("header_ok") & F.coalesce(diff_ok, F.lit(False)),
+        "texts_ok": _all([F.col(name).isNotNull() for _, name in REQUIRED_TEXT]),
+        "n_tx": F.when(F.col("txs").isNotNull(), F.size("txs").cast("long")),
         "repaired": timefn.genesis_repaired(F.col("block_number"), F.col("timestamp_s")),
         "time_s": secs,
-        "time_ok": F.coalesce(timefn.seconds_in_range(secs), F.lit(False))
-                   & F.coalesce(timefn.seconds_in_range(F.col("l1_batch_timestamp_s")), F.lit(True)),
     })
-    return df.drop("p")
+    return df.withColumn(
+        "time_ok",
+        F.coalesce(timefn.seconds_in_range(F.col("time_s")), F.lit(False))
+        & F.coalesce(timefn.seconds_in_range(F.col("l1_batch_timestamp_s")), F.lit(True)),
+    )
 
 
 def _all(conds: list[Column]) -> Column:

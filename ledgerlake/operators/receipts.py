@@ -49,54 +49,59 @@ def parse_receipt_lists(raw_receipts: DataFrame) -> DataFrame:
     )
 
 
-def receipt_columns(r: Column, chain_id: Column) -> dict[str, Column]:
-    """Typed receipt fields from one parsed receipt struct."""
-    zk = chains.is_zksync(chain_id)
-    status = (
-        F.when(r["status"].isNull(), F.lit(None).cast("boolean"))
-        .otherwise(hexnum.hex_to_long(r["status"]) == 1)
-    )
-    return {
-        "tx_hash": r["transactionHash"],
-        "tx_index": hexnum.hex_to_long(r["transactionIndex"]),
-        "block_number": hexnum.hex_to_long(r["blockNumber"]),
-        "block_hash": r["blockHash"],
-        "receipt_type": hexnum.hex_to_long(r["type"]),
-        "status": status,
-        "from_address": r["from"],
-        "to_address": r["to"],
-        "contract_address": r["contractAddress"],
-        "gas_used": hexnum.hex_to_long(r["gasUsed"]),
-        "effective_gas_price": hexnum.hex_to_dec38(r["effectiveGasPrice"]),
-        "cumulative_gas_used": hexnum.hex_to_long(r["cumulativeGasUsed"]),
-        "n_logs": F.coalesce(F.size(r["logs"]), F.lit(0)).cast("long"),
-        "l1_batch_number": hexnum.hex_to_long(F.when(zk, r["l1BatchNumber"])),
-        "l1_batch_tx_index": hexnum.hex_to_long(F.when(zk, r["l1BatchTxIndex"])),
-    }
-
-
-def receipt_quantities_ok(r: Column) -> Column:
-    """Whether every receipt quantity the transactions table stores is valid for its type."""
-    longs = ["transactionIndex", "blockNumber", "type", "gasUsed", "cumulativeGasUsed"]
-    ok = hexnum.dec38_quantity_ok(r["effectiveGasPrice"]) & r["effectiveGasPrice"].isNotNull()
-    for k in longs:
-        ok = ok & hexnum.long_quantity_ok(r[k])
-    ok = ok & r["gasUsed"].isNotNull() & r["cumulativeGasUsed"].isNotNull()
-    ok = ok & (r["status"].isNull() | hexnum.hex_to_long(r["status"]).isin(0, 1))
-    return F.coalesce(ok, F.lit(False))
+# Receipt quantities: (column, receipt key, kind); L1 fields are read on ZKsync chains only.
+RECEIPT_QUANTITIES = [
+    ("tx_index", "transactionIndex", "long"), ("block_number", "blockNumber", "long"),
+    ("receipt_type", "type", "long"), ("status_code", "status", "long"), ("gas_used", "gasUsed", "long"),
+    ("cumulative_gas_used", "cumulativeGasUsed", "long"), ("effective_gas_price", "effectiveGasPrice", "dec38"),
+]
+RECEIPT_L1_QUANTITIES = [("l1_batch_number", "l1BatchNumber"), ("l1_batch_tx_index", "l1BatchTxIndex")]
+
+
+def with_receipt_fields(df: DataFrame, r: str = "r", prefix: str = "") -> DataFrame:
+    """Typed fields of the parsed receipt struct column ``r``, named with ``prefix``.
+
+    Adds ``{prefix}quantities_ok``: every quantity the transactions table
+    stores is present where required and valid for its type, and the status
+    is 0 or 1 when present.
+    """
+    rc = F.col(r)
+    zk = chains.is_zksync(F.col("chain_id"))
+    specs = [(prefix + n, rc[k], kind) for n, k, kind in RECEIPT_QUANTITIES]
+    specs += [(prefix + n, F.when(zk, rc[k]), "long") for n, k in RECEIPT_L1_QUANTITIES]
+    df = hexnum.with_quantities(df, specs)
+    ok = F.lit(True)
+    for n, _, _ in specs:
+        ok = ok & F.col(f"{n}_ok")
+    ok = (ok & rc["effectiveGasPrice"].isNotNull() & rc["gasUsed"].isNotNull()
+          & rc["cumulativeGasUsed"].isNotNull()
+          & (rc["status"].isNull() | F.col(prefix + "status_code").isin(0, 1)))
+    df = df.withColumns({
+        prefix + "tx_hash": rc["transactionHash"],
+        prefix + "block_hash": rc["blockHash"],
+        prefix + "from_address": rc["from"],
+        prefix + "to_address": rc["to"],
+        prefix + "contract_address": rc["contractAddress"],
+        prefix + "status": F.when(rc["status"].isNotNull(), F.col(prefix + "status_code") == 1),
+        prefix + "n_logs": F.coalesce(F.size(rc["logs"]), F.lit(0)).cast("long"),
+        prefix + "quantities_ok": F.coalesce(ok, F.lit(False)),
+    })
+    return df.drop(prefix + "status_code", *[f"{n}_ok" for n, _, _ in specs])
+
+
+RECEIPT_COLUMNS = ["tx_hash", "tx_index", "receipt_type", "status", "from_address", "to_address",
+                   "contract_address", "gas_used", "effective_gas_price", "cumulative_gas_used", "n_logs",
+                   "l1_batch_number", "l1_batch_tx_index"]
 
 
 def decode_receipts(raw_receipts: DataFrame) -> DataFrame:
     """One typed row per receipt of every chosen receipt list, ``pos`` counting from 0."""
     lists = parse_receipt_lists(raw_receipts)
     exploded = lists.select("chain_id", "key_block", F.posexplode("receipts").alias("pos", "r"))
-    cols = receipt_columns(F.col("r"), F.col("chain_id"))
-    names = ["tx_hash", "tx_index", "receipt_type", "status", "from_address", "to_address",
-             "contract_address", "gas_used", "effective_gas_price", "cumulative_gas_used", "n_logs",
-             "l1_batch_number", "l1_batch_tx_index"]
-    return exploded.select(
+    d = with_receipt_fields(exploded, "r", "r_")
+    return d.select(
         "chain_id", F.col("key_block").alias("block_number"), F.col("pos").cast("long").alias("pos"),
-        *[cols[n].alias(n) for n in names],
+        *[F.col("r_" + n).alias(n) for n in RECEIPT_COLUMNS],
     )
 
 

@@ -60,56 +60,74 @@ def parse_tx(tx_json: Column) -> list[Column]:
     return [F.from_json(tx_json, TX).alias("t"), F.json_object_keys(tx_json).alias("tx_keys")]
 
 
-def tx_fields(chain_id: Column) -> dict[str, Column]:
-    """Typed fields of parsed transactions (columns ``t``, ``tx_keys``) under the fee rules."""
+# Transaction quantities: (column, payload key, kind). Which fee fields a row keeps depends on its type.
+TX_QUANTITIES = [
+    ("tx_type", "type", "long"), ("nonce", "nonce", "long"), ("gas_limit", "gas", "long"),
+    ("tx_position", "transactionIndex", "long"), ("tx_block_number", "blockNumber", "long"),
+    ("gas_price_any", "gasPrice", "dec38"), ("max_fee_any", "maxFeePerGas", "dec38"),
+    ("max_prio_any", "maxPriorityFeePerGas", "dec38"), ("blob_fee_any", "maxFeePerBlobGas", "dec38"),
+]
+TX_L1_QUANTITIES = [("tx_l1_batch_number", "l1BatchNumber"), ("tx_l1_batch_tx_index", "l1BatchTxIndex")]
+
+
+def with_tx_fields(df: DataFrame) -> DataFrame:
+    """Typed transaction fields under the fee rules, from parsed columns ``t`` and ``tx_keys``.
+
+    Types 0 and 1 keep ``gas_price``; 2, 3 and 4 keep both max fees; 3 also
+    the blob fee and hashes. On ZKsync both max fees are read for every type,
+    and its native types (anything else) keep ``gas_price`` too but need the
+    keys nonce, gas and to. Adds ``type_known``, ``keys_ok`` and
+    ``tx_quantities_ok`` (every used quantity valid, value within 256 bits).
+    """
     t = F.col("t")
+    zk = chains.is_zksync(F.col("chain_id"))
+    specs = [(n, t[k], kind) for n, k, kind in TX_QUANTITIES]
+    specs += [(n, F.when(zk, t[k]), "long") for n, k in TX_L1_QUANTITIES]
+    df = hexnum.with_quantities(df, specs)
+    ty = F.col("tx_type")
+    df = df.withColumns({
+        "_std": F.coalesce(ty.isin(*STANDARD_TYPES), F.lit(False)),
+        "_legacy": F.coalesce(ty.isin(*LEGACY_FEE_TYPES), F.lit(False)),
+        "_dynamic": F.coalesce(ty.isin(*DYNAMIC_FEE_TYPES), F.lit(False)),
+        "_blob": F.coalesce(ty == BLOB_TYPE, F.lit(False)),
+        "_zk": zk,
+        "value_hex": t["value"],
+    })
+    df = hexnum.with_uint256_text(df, [(F.col("value_hex"), "value")])
+    native = F.col("_zk") & ~F.col("_std")
+    uses_gas_price = F.col("_legacy") | native
+    uses_max_fees = F.col("_dynamic") | F.col("_zk")
     keys = F.col("tx_keys")
-    zk = chains.is_zksync(chain_id)
-    ty = hexnum.hex_to_long(t["type"])
-    standard = ty.isin(*STANDARD_TYPES)
-    legacy = ty.isin(*LEGACY_FEE_TYPES)
-    dynamic = ty.isin(*DYNAMIC_FEE_TYPES)
-    blob = ty == BLOB_TYPE
-    native = zk & ~standard
-    has_keys = F.array_contains(keys, "nonce") & F.array_contains(keys, "gas") & F.array_contains(keys, "to")
-    gas_price_raw = F.when(legacy | native, t["gasPrice"])
-    max_fee_raw = F.when(dynamic | zk, t["maxFeePerGas"])
-    max_prio_raw = F.when(dynamic | zk, t["maxPriorityFeePerGas"])
-    blob_fee_raw = F.when(blob, t["maxFeePerBlobGas"])
-    quantities_ok = (
-        hexnum.long_quantity_ok(t["type"]) & t["type"].isNotNull()
-        & hexnum.long_quantity_ok(t["nonce"]) & hexnum.long_quantity_ok(t["gas"])
-        & hexnum.long_quantity_ok(t["transactionIndex"])
-        & hexnum.dec38_quantity_ok(gas_price_raw) & hexnum.dec38_quantity_ok(max_fee_raw)
-        & hexnum.dec38_quantity_ok(max_prio_raw) & hexnum.dec38_quantity_ok(blob_fee_raw)
-        & (t["value"].isNull() | hexnum.uint256_ok(t["value"]))
-        & hexnum.long_quantity_ok(F.when(zk, t["l1BatchNumber"]))
-        & hexnum.long_quantity_ok(F.when(zk, t["l1BatchTxIndex"]))
+    has_keys = F.lit(True)
+    for k in ZKSYNC_NATIVE_REQUIRED_KEYS:
+        has_keys = has_keys & F.array_contains(keys, k)
+    ok = (
+        F.col("tx_type_ok") & t["type"].isNotNull() & F.col("nonce_ok") & F.col("gas_limit_ok")
+        & F.col("tx_position_ok")
+        & (~uses_gas_price | F.col("gas_price_any_ok"))
+        & (~uses_max_fees | (F.col("max_fee_any_ok") & F.col("max_prio_any_ok")))
+        & (~F.col("_blob") | F.col("blob_fee_any_ok"))
+        & F.col("tx_l1_batch_number_ok") & F.col("tx_l1_batch_tx_index_ok")
+        & (F.col("value_hex").isNull() | F.col("value").isNotNull())
     )
-    return {
-        "t": t,
+    blob = F.col("_blob")
+    df = df.withColumns({
         "tx_hash": t["hash"],
-        "tx_type": ty,
-        "tx_block_number": hexnum.hex_to_long(t["blockNumber"]),
-        "tx_position": hexnum.hex_to_long(t["transactionIndex"]),
-        "nonce": hexnum.hex_to_long(t["nonce"]),
         "input": t["input"],
-        "value_hex": t["value"],
-        "gas_limit": hexnum.hex_to_long(t["gas"]),
-        "gas_price": hexnum.hex_to_dec38(gas_price_raw),
-        "max_fee_per_gas": hexnum.hex_to_dec38(max_fee_raw),
-        "max_priority_fee_per_gas": hexnum.hex_to_dec38(max_prio_raw),
-        "max_fee_per_blob_gas": hexnum.hex_to_dec38(blob_fee_raw),
+        "gas_price": F.when(uses_gas_price, F.col("gas_price_any")),
+        "max_fee_per_gas": F.when(uses_max_fees, F.col("max_fee_any")),
+        "max_priority_fee_per_gas": F.when(uses_max_fees, F.col("max_prio_any")),
+        "max_fee_per_blob_gas": F.when(blob, F.col("blob_fee_any")),
         "blob_versioned_hashes": F.when(blob, F.coalesce(t["blobVersionedHashes"], _empty())).otherwise(_empty()),
         "blobs": F.when(blob, F.coalesce(t["blobs"], _empty())).otherwise(_empty()),
         "commitments": F.when(blob, F.coalesce(t["commitments"], _empty())).otherwise(_empty()),
         "proofs": F.when(blob, F.coalesce(t["proofs"], _empty())).otherwise(_empty()),
-        "tx_l1_batch_number": hexnum.hex_to_long(F.when(zk, t["l1BatchNumber"])),
-        "tx_l1_batch_tx_index": hexnum.hex_to_long(F.when(zk, t["l1BatchTxIndex"])),
-        "type_known": F.coalesce(standard | zk, F.lit(False)),
+        "type_known": F.col("_std") | F.col("_zk"),
         "keys_ok": F.coalesce(~native | has_keys, F.lit(False)),
-        "tx_quantities_ok": F.coalesce(quantities_ok, F.lit(False)),
-    }
+        "tx_quantities_ok": F.coalesce(ok, F.lit(False)),
+    })
+    return df.drop("_std", "_legacy", "_dynamic", "_blob", "_zk", "gas_price_any", "max_fee_any",
+                   "max_prio_any", "blob_fee_any", *[f"{n}_ok" for n, _, _ in specs])
 
 
 def full_bodies(decoded_blocks: DataFrame, loadable_only: bool) -> DataFrame:
@@ -124,26 +142,14 @@ def explode_transactions(raw_blocks: DataFrame) -> DataFrame:
     """One typed row per transaction object in every full body, ``pos`` from 0."""
     bodies = full_bodies(blocks_op.decode_blocks(raw_blocks), loadable_only=False)
     rows = bodies.select("chain_id", "key_block", F.posexplode("txs").alias("pos", "tx"))
-    rows = rows.select("chain_id", "key_block", "pos", *parse_tx(F.col("tx")))
-    f = tx_fields(F.col("chain_id"))
-    supported = f["type_known"] & f["keys_ok"]
-    out = rows.select(
+    rows = with_tx_fields(rows.select("chain_id", "key_block", "pos", *parse_tx(F.col("tx"))))
+    return rows.select(
         "chain_id", F.col("key_block").alias("block_number"), F.col("pos").cast("long").alias("pos"),
-        f["tx_hash"].alias("tx_hash"), f["tx_type"].alias("tx_type"), f["nonce"].alias("nonce"),
-        f["input"].alias("input"), f["value_hex"].alias("value_hex"), f["gas_limit"].alias("gas_limit"),
-        f["gas_price"].alias("gas_price"), f["max_fee_per_gas"].alias("max_fee_per_gas"),
-        f["max_priority_fee_per_gas"].alias("max_priority_fee_per_gas"),
-        f["max_fee_per_blob_gas"].alias("max_fee_per_blob_gas"),
-        f["blob_versioned_hashes"].alias("blob_versioned_hashes"),
-        f["tx_l1_batch_number"].alias("l1_batch_number"),
-        f["tx_l1_batch_tx_index"].alias("l1_batch_tx_index"),
-        supported.alias("supported"),
-    )
-    return hexnum.with_uint256_text(out, [(F.col("value_hex"), "value")]).select(
-        "chain_id", "block_number", "pos", "tx_hash", "tx_type", "nonce", "input", "value",
-        "gas_limit", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas",
-        "max_fee_per_blob_gas", "blob_versioned_hashes", "l1_batch_number", "l1_batch_tx_index",
-        "supported",
+        "tx_hash", "tx_type", "nonce", "input", "value", "gas_limit", "gas_price", "max_fee_per_gas",
+        "max_priority_fee_per_gas", "max_fee_per_blob_gas", "blob_versioned_hashes",
+        F.col("tx_l1_batch_number").alias("l1_batch_number"),
+        F.col("tx_l1_batch_tx_index").alias("l1_batch_tx_index"),
+        (F.col("type_known") & F.col("keys_ok")).alias("supported"),
     )
 
 
@@ -174,37 +180,32 @@ def paired_rows(decoded_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame
 def _typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     p = paired_rows(decoded_blocks, raw_receipts)
     p = p.select("chain_id", "key_block", "time_s", "pos", "r", "n_receipts", *parse_tx(F.col("tx")))
-    f = tx_fields(F.col("chain_id"))
-    rc = receipts_op.receipt_columns(F.col("r"), F.col("chain_id"))
-    receipt_type = rc["receipt_type"]
+    p = with_tx_fields(p)
+    p = receipts_op.with_receipt_fields(p, "r", "r_")
     reason = (
         F.when(F.col("n_receipts").isNull(), F.lit("null_payload"))
-        .when(~f["tx_quantities_ok"] | (F.col("r").isNotNull() & ~receipts_op.receipt_quantities_ok(F.col("r"))),
+        .when(~F.col("tx_quantities_ok") | (F.col("r").isNotNull() & ~F.col("r_quantities_ok")),
               F.lit("bad_quantity"))
-        .when(~f["type_known"], F.lit("unknown_tx_type"))
-        .when(~f["keys_ok"], F.lit("missing_key"))
+        .when(~F.col("type_known"), F.lit("unknown_tx_type"))
+        .when(~F.col("keys_ok"), F.lit("missing_key"))
         .when(F.col("r").isNull(), F.lit("receipt_mismatch"))
     )
+    receipt_type = F.col("r_receipt_type")
     return p.select(
         "chain_id", "key_block", "time_s", "pos",
-        f["tx_hash"].alias("body_tx_hash"),
-        rc["block_number"].alias("block_number"), rc["block_hash"].alias("block_hash"),
-        rc["tx_hash"].alias("tx_hash"), rc["tx_index"].alias("tx_index"),
-        F.when(F.coalesce(receipt_type, F.lit(0)) == 0, f["tx_type"]).otherwise(receipt_type).alias("tx_type"),
-        rc["status"].alias("status"), f["nonce"].alias("nonce"),
-        rc["from_address"].alias("from_address"), rc["to_address"].alias("to_address"),
-        rc["contract_address"].alias("contract_address"), f["input"].alias("input"),
-        f["value_hex"].alias("value_hex"), f["gas_price"].alias("gas_price"),
-        f["gas_limit"].alias("gas_limit"), rc["gas_used"].alias("gas_used"),
-        f["max_fee_per_gas"].alias("max_fee_per_gas"),
-        f["max_priority_fee_per_gas"].alias("max_priority_fee_per_gas"),
-        rc["effective_gas_price"].alias("effective_gas_price"),
-        rc["cumulative_gas_used"].alias("cumulative_gas_used"),
-        f["blob_versioned_hashes"].alias("blob_versioned_hashes"),
-        f["max_fee_per_blob_gas"].alias("max_fee_per_blob_gas"),
-        f["blobs"].alias("blobs"), f["commitments"].alias("commitments"), f["proofs"].alias("proofs"),
-        f["tx_l1_batch_number"].alias("l1_batch_number"),
-        f["tx_l1_batch_tx_index"].alias("l1_batch_tx_index"),
+        F.col("tx_hash").alias("body_tx_hash"),
+        F.col("r_block_number").alias("block_number"), F.col("r_block_hash").alias("block_hash"),
+        F.col("r_tx_hash").alias("tx_hash"), F.col("r_tx_index").alias("tx_index"),
+        F.when(F.coalesce(receipt_type, F.lit(0)) == 0, F.col("tx_type")).otherwise(receipt_type).alias("tx_type"),
+        F.col("r_status").alias("status"), "nonce",
+        F.col("r_from_address").alias("from_address"), F.col("r_to_address").alias("to_address"),
+        F.col("r_contract_address").alias("contract_address"), "input", "value", "gas_price", "gas_limit",
+        F.col("r_gas_used").alias("gas_used"), "max_fee_per_gas", "max_priority_fee_per_gas",
+        F.col("r_effective_gas_price").alias("effective_gas_price"),
+        F.col("r_cumulative_gas_used").alias("cumulative_gas_used"),
+        "blob_versioned_hashes", "max_fee_per_blob_gas", "blobs", "commitments", "proofs",
+        F.col("tx_l1_batch_number").alias("l1_batch_number"),
+        F.col("tx_l1_batch_tx_index").alias("l1_batch_tx_index"),
         reason.alias("reject_reason"),
     )
 
@@ -219,7 +220,6 @@ def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
     so the lookup join carries a handful of rows on its probe side.
     """
     rows = _typed_pairs(decoded_blocks, raw_receipts).where(F.col("reject_reason").isNull())
-    rows = hexnum.with_uint256_text(rows, [(F.col("value_hex"), "value")])
     same = rows.where(F.col("block_number") == F.col("key_block"))
     other = rows.where(~F.coalesce(F.col("block_number") == F.col("key_block"), F.lit(False))).drop("time_s")
     if blocks_table is None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,14 +40,19 @@ def build_session(master: str = "local[*]", app: str = "ledgerlake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; only when it is unset (local runs and
-    tests) is a fresh private folder made and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir``. Only when it is unset (local runs and
+    tests) is a fresh private folder made and registered. The folder is also
+    registered as the context's checkpoint directory so ``checkpoint()`` works.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
     if not d:
         d = tempfile.mkdtemp(prefix="ledgerlake-")
         spark.conf.set("spark.checkpoint.dir", d)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder below the shared folder for one run's written state."""
+    return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_BLOCKS = T.StructType([
@@ -90,13 +92,45 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Archive:
-    """The raw tables of one archive folder, read lazily with explicit schemas."""
+    """The raw tables of one archive folder, read lazily with explicit schemas.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    An optional chain and inclusive block range become filters on the scan,
+    which Parquet pushes down to row groups. With ``cache`` each raw table is
+    read once and kept (memory, spilling to disk) for every build that uses it;
+    a lost cached block is recomputed from the files.
+    """
+
+    RAW = ("raw_blocks", "raw_receipts", "raw_traces")
+
+    def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
+                 start: int | None = None, end: int | None = None, cache: bool = False):
         self.spark = spark
         self.base_dir = base_dir
+        self.chain_id = chain_id
+        self.start = start
+        self.end = end
+        self.cache = cache
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._read:
+            df = read_table(self.spark, self.base_dir, name)
+            if name in self.RAW:
+                if self.chain_id is not None:
+                    df = df.where(F.col("chain_id") == F.lit(self.chain_id))
+                if self.start is not None:
+                    df = df.where(F.col("block_number") >= F.lit(self.start))
+                if self.end is not None:
+                    df = df.where(F.col("block_number") <= F.lit(self.end))
+                if self.cache:
+                    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._read[name] = df
+        return self._read[name]
+
+    def release(self) -> None:
+        """Drop cached raw tables."""
+        for df in self._read.values():
+            if df.is_cached:
+                df.unpersist()
