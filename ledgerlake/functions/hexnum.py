@@ -4,7 +4,7 @@ Node payloads carry every quantity as ``0x`` hex text. These helpers turn that
 text into ``long``, ``decimal(38,0)`` or exact base-10 text (for 256-bit
 values) without leaving the JVM: validation is one regular expression, small
 values go through ``conv``, values below 10^38 through decimal arithmetic, and
-only the rare wider ones through a higher-order fold over fixed-width limbs.
+only the rare wider ones through the JVM's arbitrary-precision integer.
 
 ``conv`` alone is not enough: it stops at 64 bits and silently accepts junk
 (``1g`` gives 1), so digits are always validated first.
@@ -12,7 +12,6 @@ only the rare wider ones through a higher-order fold over fixed-width limbs.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +22,6 @@ _HEX_RE = r"^(?:0[xX])?([0-9a-fA-F]+)$"
 LONG_MAX_HEX_DIGITS = 16
 DEC38_LIMIT = 10**38
 
-_LIMB_BITS = 28          # 7 hex digits per limb
-_LIMB_HEX = 7
-_N_LIMBS = 10            # 70 hex digits >= 64
-_OUT_BASE = 10**9        # output digit groups of nine decimal digits
-_N_OUT = 9               # 81 decimal digits >= 78
 _TWO_64 = "18446744073709551616"
 
 
@@ -112,75 +106,41 @@ def uint256_ok(c: Column) -> Column:
     return F.coalesce(F.length(hex_digits(c)) <= 64, F.lit(False))
 
 
-def uint256_text(c: Column) -> Column:
-    """Exact base-10 text of a hex quantity of up to 256 bits, as one column expression.
+def _bigint_text(sig: Column) -> Column:
+    """Base-10 text of validated hex digits through the JVM's arbitrary-precision integer.
 
-    Null when the input is absent, not hex, or longer than 64 significant
-    digits; '0' for zero; no leading zeros. Prefer ``with_uint256_text`` on
-    wide tables: it stages the work so each projection stays small.
+    ``reflect`` runs inside the executor JVM (no Python), one call per value;
+    it is only reached for values wider than ``conv`` handles exactly.
     """
-    sig = hex_digits(c)
-    return _text_of_limbs(sig, _limbs_of(sig))
+    return F.when(sig.isNotNull(), F.call_function("reflect", F.lit("scala.math.BigInt"), F.lit("apply"),
+                                                    sig, F.lit(16)))
 
 
-def _limbs_of(sig: Column) -> list[Column]:
-    """Ten 28-bit limbs of the significant digits, lowest first (only for wide values)."""
-    padded = F.lpad(sig, _LIMB_HEX * _N_LIMBS, "0")
-    wide = F.length(sig) > 15
-    return [
-        F.when(wide, F.conv(F.substring(padded, _LIMB_HEX * (_N_LIMBS - 1 - i) + 1, _LIMB_HEX), 16, 10)
-               .cast("long"))
-        for i in range(_N_LIMBS)
-    ]
+def _text_of_sig(sig: Column) -> Column:
+    """Exact base-10 text of significant hex digits: ``conv`` up to 15 digits, wider through the JVM."""
+    n = F.length(sig)
+    return F.when(n <= 15, F.conv(sig, 16, 10)).when(n <= 64, _bigint_text(sig))
 
 
-def _text_of_limbs(sig: Column, limbs: list[Column]) -> Column:
-    """Base-10 text from the significant digits and their limbs.
+def uint256_text(c: Column) -> Column:
+    """Exact base-10 text of a hex quantity of up to 256 bits.
 
-    Up to 15 digits ``conv`` is exact. Wider values use flat limb arithmetic:
-    output group ``k`` (base 10^9, lowest first) is ``carry + sum_i w[i] * D[i][k]``
-    where ``D[i][k]`` is base-10^9 digit ``k`` of 2^(28 i), a constant. Every
-    partial sum stays below 2^62, so plain ``long`` arithmetic is exact.
+    Null when the input is absent, not hex, or longer than 64 significant
+    digits; '0' for zero; no leading zeros.
     """
-    n = F.length(sig)
-    base = F.lit(_OUT_BASE).cast("long")
-    groups = []
-    carry = F.lit(0).cast("long")
-    for k in range(_N_OUT):
-        total = carry
-        for i in range(_N_LIMBS):
-            d = (1 << (_LIMB_BITS * i)) // (_OUT_BASE ** k) % _OUT_BASE
-            if d:
-                total = total + limbs[i] * F.lit(d).cast("long")
-        groups.append(F.pmod(total, base))
-        carry = F.call_function("div", total, base)
-    digits = F.concat(*[F.lpad(g.cast("string"), 9, "0") for g in reversed(groups)])
-    text = F.regexp_replace(digits, "^0+", "")
-    return (
-        F.when(n <= 15, F.conv(sig, 16, 10))
-        .when(n <= 64, F.when(text == "", F.lit("0")).otherwise(text))
-    )
+    return _text_of_sig(hex_digits(c))
 
 
 def with_uint256_text(df: DataFrame, pairs: list[tuple[Column, str]]) -> DataFrame:
     """Add exact base-10 text columns for several (hex column, output name) pairs.
 
-    Staged in three projections (significant digits, limbs, text) so that
-    the regular expression runs once per value and each generated method stays
-    small enough for whole-stage codegen.
+    The digits are validated in one projection and rendered in the next, so
+    the regular expression runs once per value.
     """
     sig_cols = {f"_sig_{out}": hex_digits(src) for src, out in pairs}
     df = df.withColumns(sig_cols)
-    limb_cols = {}
-    for _, out in pairs:
-        for i, limb in enumerate(_limbs_of(F.col(f"_sig_{out}"))):
-            limb_cols[f"_w{i}_{out}"] = limb
-    df = df.withColumns(limb_cols)
-    df = df.withColumns({
-        out: _text_of_limbs(F.col(f"_sig_{out}"), [F.col(f"_w{i}_{out}") for i in range(_N_LIMBS)])
-        for _, out in pairs
-    })
-    return df.drop(*sig_cols, *limb_cols)
+    df = df.withColumns({out: _text_of_sig(F.col(f"_sig_{out}")) for _, out in pairs})
+    return df.drop(*sig_cols)
 
 
 # ---------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import ids, timefn
+from ledgerlake.session import ship_package
 
 TRACE_KEY = ["chain_id", "block_number", "tx_hash"]
 
@@ -192,6 +193,7 @@ def flatten_frames(trees: DataFrame) -> DataFrame:
     the frame type in lower case, ``value``/``gas``/``gas_used`` exact base-10
     text (``*_hex`` keeps the payload text). ``error`` is the frame's own.
     """
+    ship_package(trees.sparkSession)
     passthrough = [c for c in trees.columns if c != "payload"]
     out_struct = T.StructType([trees.schema[c] for c in passthrough] + FRAME_FIELDS)
     from pyspark.sql.pandas.types import to_arrow_schema

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -56,3 +57,28 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run's written state."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark application.
+
+    Jobs that run Python on executors (``mapInArrow``) pickle functions by
+    module reference, so workers must import ``ledgerlake``. When the package
+    already came with ``--py-files`` nothing is done; otherwise it is zipped
+    on the driver and added with ``addPyFile``, which serves it to every
+    executor, including ones that join later.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if "ledgerlake" not in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out_dir = tempfile.mkdtemp(prefix="ledgerlake-pkg-")
+        archive = shutil.make_archive(os.path.join(out_dir, "ledgerlake"), "zip",
+                                      root_dir=os.path.dirname(pkg_dir), base_dir="ledgerlake")
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
