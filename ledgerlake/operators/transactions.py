@@ -153,33 +153,62 @@ def explode_transactions(raw_blocks: DataFrame) -> DataFrame:
     )
 
 
-def paired_rows(decoded_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+def foreign_block_times(lists: DataFrame, times: DataFrame) -> DataFrame:
+    """Per block whose receipts name other block numbers: a map from those numbers to header seconds.
+
+    Receipts almost always carry their own block's number. The few that name
+    another block are resolved here at block level: one row per referencing
+    block, so the later join on ``(chain_id, key_block)`` reuses the
+    partitioning of the body-receipt join instead of shuffling every
+    transaction row by its receipt's block number.
+    """
+    refs = lists.select(
+        "chain_id", "key_block",
+        F.explode(F.array_distinct(F.transform("receipts", lambda r: r["blockNumber"]))).alias("_bn_hex"),
+    )
+    refs = refs.withColumn("block_number", hexnum.hex_to_long(F.col("_bn_hex"))).where(
+        F.col("block_number") != F.col("key_block"))
+    j = refs.join(times, ["chain_id", "block_number"])
+    return j.groupBy("chain_id", "key_block").agg(
+        F.map_from_entries(F.collect_list(F.struct("block_number", "time_s"))).alias("foreign_times"))
+
+
+def paired_rows(decoded_blocks: DataFrame, raw_receipts: DataFrame,
+                times: DataFrame | None = None) -> DataFrame:
     """Transactions of loadable full bodies with their receipt by position.
 
     One row per transaction object. ``r`` is the receipt at the same position
     (null past the end of a shorter list or when the block has no receipt
-    list); ``n_receipts`` is null when there is no list at all.
+    list); ``n_receipts`` is null when there is no list at all. With
+    ``times`` (chain_id, block_number, time_s), ``foreign_times`` maps the
+    other block numbers named by the block's receipts to their seconds.
     """
     bodies = full_bodies(decoded_blocks, loadable_only=True).select(
         "chain_id", "key_block", "txs", "time_s", F.col("block_hash").alias("header_hash"))
     lists = receipts_op.parse_receipt_lists(raw_receipts)
     joined = bodies.join(lists, ["chain_id", "key_block"], "left")
+    extra = []
+    if times is not None:
+        joined = joined.join(foreign_block_times(lists, times), ["chain_id", "key_block"], "left")
+        extra = ["foreign_times"]
     n_r = F.size(F.col("receipts"))
     receipts_padded = F.when(F.col("receipts").isNull(), F.array_repeat(F.lit(None).cast(receipts_op.RECEIPT), F.size("txs"))) \
         .otherwise(F.col("receipts"))
     zipped = F.arrays_zip(F.col("txs").alias("tx"), receipts_padded.alias("r"))
     return joined.select(
-        "chain_id", "key_block", "time_s",
+        "chain_id", "key_block", "time_s", *extra,
         F.when(F.col("receipts").isNotNull(), n_r.cast("long")).alias("n_receipts"),
         F.size("txs").cast("long").alias("n_tx"),
         F.posexplode(F.slice(zipped, 1, F.size("txs"))).alias("pos", "z"),
-    ).select("chain_id", "key_block", "time_s", "n_receipts", "n_tx", "pos",
+    ).select("chain_id", "key_block", "time_s", *extra, "n_receipts", "n_tx", "pos",
              F.col("z.tx").alias("tx"), F.col("z.r").alias("r"))
 
 
-def _typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
-    p = paired_rows(decoded_blocks, raw_receipts)
-    p = p.select("chain_id", "key_block", "time_s", "pos", "r", "n_receipts", *parse_tx(F.col("tx")))
+def _typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
+                 times: DataFrame | None = None) -> DataFrame:
+    p = paired_rows(decoded_blocks, raw_receipts, times)
+    extra = ["foreign_times"] if times is not None else []
+    p = p.select("chain_id", "key_block", "time_s", *extra, "pos", "r", "n_receipts", *parse_tx(F.col("tx")))
     p = with_tx_fields(p)
     p = receipts_op.with_receipt_fields(p, "r", "r_")
     reason = (
@@ -192,7 +221,7 @@ def _typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame) -> DataFram
     )
     receipt_type = F.col("r_receipt_type")
     return p.select(
-        "chain_id", "key_block", "time_s", "pos",
+        "chain_id", "key_block", "time_s", *extra, "pos",
         F.col("tx_hash").alias("body_tx_hash"),
         F.col("r_block_number").alias("block_number"), F.col("r_block_hash").alias("block_hash"),
         F.col("r_tx_hash").alias("tx_hash"), F.col("r_tx_index").alias("tx_index"),
@@ -215,19 +244,18 @@ def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
     """Rows of the transactions table, in stored column order.
 
     Block time and date come from the blocks-table row of the receipt's block
-    number. That is almost always the block the body came from, whose time is
-    already on the row; only the rare rows naming another block are looked up,
-    so the lookup join carries a handful of rows on its probe side.
+    number, else the epoch. That is almost always the block the body came
+    from, whose time is already on the row; the rare other numbers are
+    resolved per block (``foreign_block_times``), so every payload is decoded
+    once and no transaction row is shuffled for the lookup.
     """
-    rows = _typed_pairs(decoded_blocks, raw_receipts).where(F.col("reject_reason").isNull())
-    same = rows.where(F.col("block_number") == F.col("key_block"))
-    other = rows.where(~F.coalesce(F.col("block_number") == F.col("key_block"), F.lit(False))).drop("time_s")
     if blocks_table is None:
         blocks_table = blocks_op.blocks_table(decoded_blocks)
     times = blocks_table.select("chain_id", "block_number", timefn.epoch_seconds(F.col("block_time")).alias("time_s"))
-    other = other.join(times, ["chain_id", "block_number"], "left")
-    rows = same.unionByName(other)
-    secs = F.coalesce(F.col("time_s"), F.lit(0).cast("long"))
+    rows = _typed_pairs(decoded_blocks, raw_receipts, times).where(F.col("reject_reason").isNull())
+    own = F.col("block_number") == F.col("key_block")
+    secs = F.coalesce(F.when(own, F.col("time_s")).otherwise(F.try_element_at("foreign_times", F.col("block_number"))),
+                      F.lit(0).cast("long"))
     return rows.select(
         ids.tx_id(F.col("chain_id"), F.col("tx_hash")).alias("id"), "chain_id",
         timefn.utc_timestamp(secs).alias("block_time"), timefn.utc_date(secs).alias("block_date"),
