@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,38 @@ def namespace_of(chain_name: Column) -> Column:
 def normalize_dataset_name(name: Column) -> Column:
     """Requested table names compare trimmed and in lower case."""
     return F.lower(F.trim(name))
+
+
+@dataclass(frozen=True)
+class Family:
+    """A schema family: the chain ids that use it and the extra header columns it adds.
+
+    ``extra_block_keys`` lists (payload key, column, kind) with kind ``long``
+    (hex quantity below 2^63) or ``text`` (copied as is). Existing families
+    are never changed by adding one; a chain id belongs to the first family
+    in a list that names it, and to Ethereum when none does.
+    """
+
+    name: str
+    chain_ids: tuple[int, ...]
+    extra_block_keys: tuple[tuple[str, str, str], ...] = ()
+
+
+BUILT_IN_FAMILIES = (
+    Family(ZKSYNC, ZKSYNC_CHAIN_IDS, (("l1BatchNumber", "l1_batch_number", "long"),
+                                      ("l1BatchTimestamp", "l1_batch_timestamp", "long"))),
+)
+
+
+def with_chain_ids(family: Family, ids: tuple[int, ...]) -> Family:
+    """The same family with more chain ids."""
+    return Family(family.name, tuple(dict.fromkeys(family.chain_ids + tuple(ids))), family.extra_block_keys)
+
+
+def family_column(chain_id: Column, families: tuple[Family, ...] = BUILT_IN_FAMILIES) -> Column:
+    """Family name of each chain id under ``families``; Ethereum by default."""
+    expr = None
+    for fam in families:
+        cond = chain_id.isin(list(fam.chain_ids))
+        expr = F.when(cond, F.lit(fam.name)) if expr is None else expr.when(cond, F.lit(fam.name))
+    return F.lit(ETHEREUM) if expr is None else expr.otherwise(F.lit(ETHEREUM))

@@ -59,6 +59,10 @@ class ChainTables:
     def transactions(self) -> DataFrame:
         return tx_op.transactions_table(self.decoded_blocks, self.archive.raw_receipts, self.blocks)
 
+    @cached_property
+    def receipt_lists(self) -> DataFrame:
+        return receipts_op.parse_receipt_lists(self.archive.raw_receipts)
+
     @cached_property
     def logs(self) -> DataFrame:
         return receipts_op.logs_table(self.archive.raw_receipts)

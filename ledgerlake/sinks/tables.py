@@ -113,38 +113,66 @@ def with_insert_ids(rows: DataFrame, table: str, lowest_block: int | None) -> Da
     return rows.withColumn("insert_id", insert_id_of(table, fallback))
 
 
+def stage(batch: DataFrame) -> DataFrame:
+    """Cut a batch from its lineage with a reliable checkpoint in the shared folder.
+
+    A table build is computed once here; every later step (bounds, the
+    anti-join, the write, manifests) reads the checkpointed files, and a task
+    retried after an executor loss re-reads them instead of re-running the build.
+    """
+    shared_dir(batch.sparkSession)
+    return batch.checkpoint(eager=True)
+
+
 def idempotent_append(spark: SparkSession, path: str, batch: DataFrame, table: str,
                       columns: list[str]) -> int:
     """Append the rows of ``batch`` whose insert id is not stored yet; returns rows written.
 
     The batch is deduplicated on insert id (one copy kept), then anti-joined
     against the stored rows of the same block range, read with a range filter
-    that prunes Parquet row groups. Rows are spread by day with a rebalance
-    hint so one large day does not become one task.
+    that prunes Parquet row groups. The rows to write are checkpointed before
+    the append, so a retried task never re-runs the anti-join against files
+    this very append has started to write. Rows are spread by day with a
+    rebalance hint so one large day does not become one task.
     """
-    bounds = batch.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None and hi is None and batch.limit(1).count() == 0:
+    rows = batch.select(*columns)
+    bounds = rows.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
+    if not bounds["n"]:
         return 0
-    new = with_insert_ids(batch.select(*columns), table, lo).dropDuplicates(["insert_id"])
-    schema = new.drop("insert_id").schema
+    lo, hi = bounds["lo"], bounds["hi"]
+    new = with_insert_ids(rows, table, lo).dropDuplicates(["insert_id"])
     if table_exists(spark, path):
-        stored = spark.read.schema(schema).parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
         if lo is not None:
             stored = stored.where(F.col("block_number").between(lo, hi) | F.col("block_number").isNull())
         stored_ids = with_insert_ids(stored, table, lo).select("insert_id")
         new = new.join(stored_ids, "insert_id", "left_anti")
-    # The new rows are cut from their lineage (a reliable checkpoint in the shared folder)
-    # before the append: a task retried after an executor loss must not re-run the
-    # anti-join against files this very append has started to write.
-    shared_dir(spark)
-    out = new.drop("insert_id").checkpoint(eager=True)
+    out = stage(new.drop("insert_id"))
     n = out.count()
     if n:
         out.hint("rebalance", "block_date").write.mode("append").partitionBy("block_date").parquet(path)
     return n
 
 
+# Columns an insert id is made of, per table, with their stored types.
+ID_COLUMNS = {
+    "blocks": "chain_id bigint, block_number bigint, block_date date",
+    "transactions": "chain_id bigint, block_number bigint, tx_hash string, block_date date",
+    "logs": "chain_id bigint, block_number bigint, tx_hash string, tx_index bigint, log_index bigint, "
+            "block_date date",
+    "traces": "chain_id bigint, block_number bigint, tx_hash string, trace_address array<int>, block_date date",
+}
+
+
+def stored_insert_ids(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Insert id, chain, block number and day of every stored row of a table."""
+    rows = spark.read.schema(ID_COLUMNS[table]).parquet(path)
+    lowest = rows.groupBy("chain_id").agg(F.min("block_number").alias("_lowest"))
+    return rows.join(F.broadcast(lowest), "chain_id").select(
+        insert_id_of(table, F.col("_lowest")).alias("insert_id"), "chain_id", "block_number", "block_date")
+
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
     T.StructField("chain_id", T.LongType()),
