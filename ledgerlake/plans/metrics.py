@@ -58,6 +58,18 @@ def metrics_throughput(spark: SparkSession, base_dir: str, width: int = 60) -> D
                     (F.col("blocks") / F.lit(float(width))).alias("blocks_per_second"))
 
 
+# The same counts stated in SQL over the telemetry table (a reference for tests).
+RPC_REQUEST_COUNTS_SQL = """
+SELECT chain_id, name,
+       count(*) AS requests,
+       count(*) FILTER (WHERE NOT ok) AS errors,
+       count(*) FILTER (WHERE NOT ok) / count(*) AS error_rate
+FROM (SELECT DISTINCT * FROM telemetry)
+WHERE kind = 'rpc'
+GROUP BY chain_id, name
+"""
+
+
 def rpc_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests, errors and error rate per chain and RPC method; retries count as requests."""
     e = events(spark, base_dir).where(F.col("kind") == "rpc")

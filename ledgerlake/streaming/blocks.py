@@ -26,6 +26,17 @@ VERSION_DDL = "chain_id bigint, block_number bigint, block_hash string, fetched_
 HOLDBACK_DDL = "chain_id bigint, max_block bigint, blocks bigint, first_waiting bigint"
 
 
+# The final result stated in SQL over the whole raw block table (a reference for tests).
+STREAM_REPLAY_DEDUP_SQL = """
+SELECT chain_id, block_number,
+       CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.hash') END AS block_hash,
+       min(fetched_at) AS fetched_at, payload
+FROM raw_blocks
+WHERE payload IS NOT NULL
+GROUP BY chain_id, block_number, payload
+"""
+
+
 def _exists(path: str) -> bool:
     return "://" in path or os.path.exists(path)
 

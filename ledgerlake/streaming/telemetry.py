@@ -27,6 +27,26 @@ HEAD_LAG_KEY = ["chain_id", "window_start"]
 HEAD_LAG_DDL = "chain_id bigint, window_start timestamp, blocks bigint, max_block bigint, lag bigint"
 
 
+# The final results stated in SQL over the whole telemetry table (references for tests).
+STREAM_RPC_HEALTH_SQL = """
+SELECT chain_id, name, time_bucket(INTERVAL '1 minute', ts) AS window_start,
+       count(*) AS requests,
+       count(*) FILTER (WHERE NOT ok) AS errors,
+       avg(seconds) AS mean_seconds
+FROM (SELECT DISTINCT * FROM telemetry WHERE kind = 'rpc')
+GROUP BY ALL
+"""
+
+STREAM_HEAD_LAG_SQL = """
+SELECT chain_id, time_bucket(INTERVAL '10 minutes', ts) AS window_start,
+       count(*) AS blocks,
+       max(block_number) AS max_block,
+       coalesce(greatest(first(head - block_number ORDER BY ts DESC, block_number DESC, head DESC), 0), 0) AS lag
+FROM (SELECT DISTINCT * FROM telemetry WHERE kind = 'block' AND name = 'processed')
+GROUP BY ALL
+"""
+
+
 def _deduplicated(events: DataFrame, lateness: str) -> DataFrame:
     """Exact resends collapse; the event time is part of the key, so state expires with the watermark."""
     return events.withWatermark("ts", lateness).dropDuplicates(TELEMETRY_COLUMNS)
