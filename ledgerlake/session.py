@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", app: str = "ledgerlake",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "16g",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Skip capturing a Python call site for every Column call while plans are built.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     })
     settings.update(conf)
     for k, v in settings.items():
