@@ -42,10 +42,12 @@ class ChainTables:
     """The four tables and their rejects, built lazily from one archive folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
-                 start: int | None = None, end: int | None = None, cache_raw: bool = False):
+                 start: int | None = None, end: int | None = None, cache_raw: bool = False,
+                 blocks: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.archive = Archive(spark, base_dir, chain_id=chain_id, start=start, end=end, cache=cache_raw)
+        self.archive = Archive(spark, base_dir, chain_id=chain_id, start=start, end=end, cache=cache_raw,
+                               blocks=blocks)
 
     @cached_property
     def decoded_blocks(self) -> DataFrame:

@@ -95,7 +95,8 @@ class Archive:
     """The raw tables of one archive folder, read lazily with explicit schemas.
 
     An optional chain and inclusive block range become filters on the scan,
-    which Parquet pushes down to row groups. With ``cache`` each raw table is
+    which Parquet pushes down to row groups; an optional ``blocks`` table of
+    (chain_id, block_number) keeps only those blocks (a semi join). With ``cache`` each raw table is
     read once and kept (memory, spilling to disk) for every build that uses it;
     a lost cached block is recomputed from the files.
     """
@@ -103,7 +104,9 @@ class Archive:
     RAW = ("raw_blocks", "raw_receipts", "raw_traces")
 
     def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
-                 start: int | None = None, end: int | None = None, cache: bool = False):
+                 start: int | None = None, end: int | None = None, cache: bool = False,
+                 blocks: DataFrame | None = None):
+        self.blocks = blocks
         self.spark = spark
         self.base_dir = base_dir
         self.chain_id = chain_id
@@ -124,6 +127,9 @@ class Archive:
                     df = df.where(F.col("block_number") >= F.lit(self.start))
                 if self.end is not None:
                     df = df.where(F.col("block_number") <= F.lit(self.end))
+                if self.blocks is not None:
+                    df = df.join(self.blocks.select("chain_id", "block_number"), ["chain_id", "block_number"],
+                                 "left_semi")
                 if self.cache:
                     df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._read[name] = df
