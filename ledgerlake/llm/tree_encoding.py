@@ -5,11 +5,12 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.encoding import encoder, read_tokenizer
+from ledgerlake.llm.encoding import WordEncoder, encoder, read_tokenizer
 from ledgerlake.llm.frames import binary_array, keyed_texts
 from ledgerlake.session import ship_package
 
@@ -108,6 +109,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, part_chars: int = 81
                 part = batch.slice(at, 500)
                 yield decoded(part["id"].to_pylist(), [words.encode(t.as_py()) for t in part["text"]])
 
+    def short(words: WordEncoder) -> str:
+        """Ids travel in two bytes each if the vocabulary allows it."""
+        return "<u2" if words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -119,13 +124,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, part_chars: int = 81
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(definition.value)
         for batch in batches:
-            yield batch.append_column("ids", binary_array([words.encode(t.as_py()) for t in batch["text"]]))
+            ids = [np.frombuffer(words.encode(t.as_py()), "<u4").astype(short(words)).tobytes() for t in batch["text"]]
+            yield batch.append_column("ids", binary_array(ids))
 
     def joined(rows: pa.Table) -> pa.Table:
         words = encoder(definition.value)
-        leaves = [(r["text"], memoryview(r["ids"]).cast("I").tolist()) for r in rows.sort_by("part").to_pylist()]
+        leaves = [(r["text"], np.frombuffer(r["ids"], short(words)).tolist()) for r in rows.sort_by("part").to_pylist()]
         ids = join_all(leaves, lambda text: memoryview(words.encode(text)).cast("I").tolist())
-        return pa.Table.from_batches([decoded([rows["id"][0].as_py()], [pa.array(ids, pa.uint32()).to_numpy().tobytes()])])
+        return pa.Table.from_batches([decoded([rows["id"][0].as_py()], [np.array(ids, "<u4").tobytes()])])
 
     split = (keyed.where(is_long).withColumn("row", F.monotonically_increasing_id())
              .mapInArrow(parts, "row long, id long, part int, text string")
