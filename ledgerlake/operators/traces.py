@@ -139,14 +139,22 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
                 root = json.loads(text) if text is not None else None
             except ValueError:
                 root = None
-            if not isinstance(root, dict):
+            if text is None:
                 continue
             first = len(out["frame_ok"])
+            if not isinstance(root, dict):  # unreadable: one row without a path marks the tree
+                for n in names:
+                    out[n].append(cols[n][r] if n in cols and n != "payload" else None)
+                out["frame_ok"][-1] = False
+                count += 1
+                continue
+            whole = True
             stack = [(root, [])]
             while stack:
                 frame, path = stack.pop()
                 calls = frame.get("calls")
                 children = [c for c in calls if isinstance(c, dict)] if isinstance(calls, list) else []
+                whole = whole and (calls is None or isinstance(calls, list) and len(children) == len(calls))
                 raw_type = _text(frame.get("type"))
                 value, value_ok = _uint256_text(frame.get("value"))
                 gas, gas_ok = _uint256_text(frame.get("gas"))
@@ -175,7 +183,7 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
                 for i in range(len(children) - 1, -1, -1):
                     stack.append((children[i], path + [i]))
             # A tree is usable only as a whole: one bad frame marks all of its frames.
-            if not all(out["frame_ok"][first:]):
+            if not whole or not all(out["frame_ok"][first:]):
                 out["frame_ok"][first:] = [False] * (len(out["frame_ok"]) - first)
             if count >= _OUT_BATCH_ROWS:
                 yield pa.RecordBatch.from_pydict(out, schema=out_schema)
@@ -192,6 +200,8 @@ def flatten_frames(trees: DataFrame) -> DataFrame:
     appends ``i``), ``subtraces`` the number of direct children, ``trace_type``
     the frame type in lower case, ``value``/``gas``/``gas_used`` exact base-10
     text (``*_hex`` keeps the payload text). ``error`` is the frame's own.
+    A payload that is no JSON object gives one row without ``trace_address``;
+    neither its ``frame_ok`` nor that of a tree with an unreadable call is true.
     """
     ship_package(trees.sparkSession)
     passthrough = [c for c in trees.columns if c != "payload"]
@@ -223,13 +233,16 @@ def with_block_context(tx_rows: DataFrame, blocks_table: DataFrame, positions: D
     """Attach block time, date, hash and transaction position to per-transaction rows.
 
     Misses get the Unix epoch, its date and the zero hash; a hash absent from
-    the body gets a null position. Both lookups are shuffle joins on the block
-    key: neither side has a size bound, as both grow with the chain.
+    the body gets a null position. All lookups are shuffle joins: no side has a
+    size bound, as all grow with the chain. They run on the rows' keys alone, so
+    wide rows, which are partitioned by these keys already, move no further.
     """
+    keys = tx_rows.select(*TRACE_KEY).distinct()
     ctx = blocks_table.select("chain_id", "block_number", "block_time", "block_date",
                               F.col("block_hash").alias("_block_hash"))
-    j = tx_rows.join(ctx, ["chain_id", "block_number"], "left")
-    j = j.join(positions.withColumnRenamed("pos", "tx_index"), ["chain_id", "block_number", "tx_hash"], "left")
+    found = keys.join(ctx, ["chain_id", "block_number"], "left")
+    found = found.join(positions.withColumnRenamed("pos", "tx_index"), TRACE_KEY, "left")
+    j = tx_rows.join(found, TRACE_KEY, "left")
     epoch = F.lit(0).cast("long")
     return j.withColumns({
         "block_time": F.coalesce(F.col("block_time"), timefn.utc_timestamp(epoch)),
@@ -250,7 +263,7 @@ def traces_table(raw_traces: DataFrame, blocks_table: DataFrame, positions: Data
 
 def frame_rows(raw_traces: DataFrame) -> DataFrame:
     """Frames of every chosen tree with key, path, depth and the payload's raw quantities."""
-    frames = flatten_frames(chosen_trees(raw_traces))
+    frames = flatten_frames(chosen_trees(raw_traces)).where(F.col("trace_address").isNotNull())
     return frames.withColumn("depth", F.size("trace_address"))
 
 

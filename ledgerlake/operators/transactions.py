@@ -170,7 +170,7 @@ def foreign_block_times(lists: DataFrame, times: DataFrame) -> DataFrame:
         F.col("block_number") != F.col("key_block"))
     j = refs.join(times, ["chain_id", "block_number"])
     return j.groupBy("chain_id", "key_block").agg(
-        F.map_from_entries(F.collect_list(F.struct("block_number", "time_s"))).alias("foreign_times"))
+        F.map_from_entries(F.collect_set(F.struct("block_number", "time_s"))).alias("foreign_times"))
 
 
 def paired_rows(decoded_blocks: DataFrame, raw_receipts: DataFrame,

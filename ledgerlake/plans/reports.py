@@ -24,6 +24,17 @@ def _wei_product(a, b):
     return F.try_multiply(a.cast(WEI), b.cast(WEI))
 
 
+def _wei_total(amount, *factors):
+    """Exact sum of non-negative amounts; null, never a partial sum, if it or one of them does not fit.
+
+    An amount that is null although all its ``factors`` are known did not fit.
+    """
+    lost = amount.isNull()
+    for f in factors:
+        lost = lost & f.isNotNull()
+    return F.when(F.count_if(lost) == 0, F.try_sum(amount)).cast(WEI)
+
+
 def daily_tx_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions, failures, gas used and fees per chain, UTC day and transaction type."""
     tx = ChainTables(spark, base_dir).transactions
@@ -31,11 +42,12 @@ def daily_tx_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"),
         F.count(F.when(F.col("status") == F.lit(False), 1)).alias("failed"),
         F.sum("gas_used").alias("gas_used"),
-        F.try_sum(_wei_product(F.col("gas_used"), F.col("effective_gas_price"))).alias("fees"),
+        _wei_total(_wei_product(F.col("gas_used"), F.col("effective_gas_price")),
+                   F.col("gas_used"), F.col("effective_gas_price")).alias("fees"),
     )
     return g.select(
         "chain_id", "block_date", "tx_type", "transactions", "failed", "gas_used",
-        F.col("fees").cast(WEI).alias("fees"),
+        "fees",
         F.when(F.col("gas_used") != 0, F.col("fees").cast("double") / F.col("gas_used")).alias("avg_gas_price"),
     )
 
@@ -161,13 +173,13 @@ def fee_burn_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     tx = t.transactions.where(eth).join(fees, ["chain_id", "block_number"])
     base = F.col("base_fee_per_gas").cast(WEI)
     burnt = _wei_product(F.col("gas_used"), base)
-    tip = F.greatest(_wei_product(F.col("gas_used"), F.col("effective_gas_price") - base), F.lit(0).cast(WEI))
+    tip_price = F.greatest(F.col("effective_gas_price") - base, F.lit(0).cast(WEI))
     g = tx.groupBy("chain_id", "block_date").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.try_sum(burnt).alias("burnt"), F.try_sum(tip).alias("tips"),
+        _wei_total(burnt, F.col("gas_used"), base).alias("burnt"),
+        _wei_total(_wei_product(F.col("gas_used"), tip_price), F.col("gas_used"), tip_price).alias("tips"),
     )
-    return g.select("chain_id", "block_date", "transactions", F.col("burnt").cast(WEI).alias("burnt"),
-                    F.col("tips").cast(WEI).alias("tips"))
+    return g.select("chain_id", "block_date", "transactions", "burnt", "tips")
 
 
 def parent_link_breaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,19 +19,22 @@ REQUIRED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "ledgerlake",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume; extra settings pass through ``conf``."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume; extra settings pass through ``conf``.
+
+    Partitions and memory are the cluster's to set, unless given here.
+    """
     b = SparkSession.builder.master(master).appName(app)
     settings = dict(REQUIRED_CONF)
     settings.update({
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "16g",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Skip capturing a Python call site for every Column call while plans are built.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     })
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
     for k, v in settings.items():
         b = b.config(k, v)
@@ -49,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="ledgerlake-")
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -81,9 +81,12 @@ SCHEMAS = {
 }
 
 
+RAW_TABLES = ("raw_blocks", "raw_receipts", "raw_traces")
+
+
 def table_path(base_dir: str, name: str) -> str:
-    """Location of one archive table below ``base_dir``."""
-    return os.path.join(base_dir, f"{name}.parquet")
+    """Location of one table below ``base_dir``; for raw tables, of every file that has landed (``raw_blocks*.parquet``)."""
+    return os.path.join(base_dir, f"{name}*.parquet" if name in RAW_TABLES else f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -101,8 +104,6 @@ class Archive:
     a lost cached block is recomputed from the files.
     """
 
-    RAW = ("raw_blocks", "raw_receipts", "raw_traces")
-
     def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
                  start: int | None = None, end: int | None = None, cache: bool = False,
                  blocks: DataFrame | None = None):
@@ -120,7 +121,7 @@ class Archive:
             raise AttributeError(name)
         if name not in self._read:
             df = read_table(self.spark, self.base_dir, name)
-            if name in self.RAW:
+            if name in RAW_TABLES:
                 if self.chain_id is not None:
                     df = df.where(F.col("chain_id") == F.lit(self.chain_id))
                 if self.start is not None:

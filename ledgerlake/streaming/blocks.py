@@ -10,13 +10,13 @@ the stream's checkpoint decides what is done.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import chains, hexnum
 from ledgerlake.session import scratch_folder
+from ledgerlake.streaming.snapshots import earlier, partition, snapshot
 from ledgerlake.streaming.sources import archive_stream
 
 # How long a block version's first fetch is remembered for deduplication.
@@ -37,21 +37,6 @@ GROUP BY chain_id, block_number, payload
 """
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
-def _partition(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
-
-
-def _earlier(spark: SparkSession, root: str, batch_id: int, ddl: str) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote under ``root``."""
-    if not _exists(root) or not any(p.startswith("batch_id=") for p in os.listdir(root)):
-        return spark.createDataFrame([], ddl + ", batch_id bigint")
-    return spark.read.parquet(root).where(F.col("batch_id") < batch_id)
-
-
 def replay_dedup_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Emit each fetched block version once, with the earliest ``fetched_at`` among its copies.
 
@@ -73,13 +58,13 @@ def replay_dedup_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str, a
         lowest = first.agg(F.min("fetched_at")).first()[0]
         new = first
         if lowest is not None:
-            seen = _earlier(spark, out_dir, batch_id, VERSION_DDL + ", version string").where(
+            seen = earlier(spark, out_dir, batch_id, VERSION_DDL + ", version string").where(
                 F.col("fetched_at") >= F.lit(lowest - DEDUP_HORIZON))
             new = first.join(seen.select("chain_id", "block_number", "version"),
                              ["chain_id", "block_number", "version"], "left_anti")
         out = new.select("chain_id", "block_number", F.get_json_object("payload", "$.hash").alias("block_hash"),
                          "fetched_at", "payload", "version")
-        out.write.mode("overwrite").parquet(_partition(out_dir, batch_id))
+        out.write.mode("overwrite").parquet(partition(out_dir, batch_id))
 
     w = fetches.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
@@ -92,7 +77,7 @@ def stream_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw block fetches to their end; one row per distinct fetched block version."""
     root = scratch_folder(spark, "replay-dedup")
     replay_dedup_batches(archive_stream(spark, base_dir, "raw_blocks"), f"{root}/out", f"{root}/checkpoint")
-    out = _earlier(spark, f"{root}/out", 1 << 62, VERSION_DDL + ", version string")
+    out = earlier(spark, f"{root}/out", 1 << 62, VERSION_DDL + ", version string")
     return out.select("chain_id", "block_number", "block_hash", "fetched_at", "payload")
 
 
@@ -115,27 +100,30 @@ def l1_holdback_batches(stream: DataFrame, root: str, checkpoint_dir: str, avail
     Each batch merges its fetches into the previous snapshot, keeps the
     latest fetch per block, cuts each chain at its lowest block without an L1
     batch, appends the blocks below the cut to ``loaded`` and writes the rest
-    as the new snapshot. Nothing waiting is ever dropped as late.
+    as the new snapshot. Nothing waiting is ever dropped as late. A late block
+    without an L1 batch calls back the loaded blocks above it: they wait again.
     """
     pending_dir, loaded_dir = f"{root}/pending", f"{root}/loaded"
+    key = ["chain_id", "block_number"]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(*key).agg(F.max(F.struct("fetched_at", "l1_batch_number")).alias("_s"))
+        return best.select(*key, "_s.fetched_at", "_s.l1_batch_number")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _earlier(spark, pending_dir, batch_id, L1_STATE_DDL)
-        if "batch_id" in prev.columns:
-            last = prev.agg(F.max("batch_id")).first()[0]
-            prev = prev.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None else prev.drop("batch_id")
-        merged = prev.unionByName(_l1_fetches(batch)).groupBy("chain_id", "block_number").agg(
-            F.max(F.struct("fetched_at", "l1_batch_number")).alias("_s"))
-        merged = merged.select("chain_id", "block_number", "_s.fetched_at", "_s.l1_batch_number")
+        loaded = latest(earlier(spark, loaded_dir, batch_id, L1_STATE_DDL).drop("batch_id"))
+        fetched = snapshot(spark, pending_dir, batch_id, L1_STATE_DDL).unionByName(_l1_fetches(batch))
+        merged = latest(fetched.unionByName(loaded.join(fetched.select(*key).distinct(), key, "left_semi")))
         # One row per chain: bounded by the chains metadata, safe to broadcast.
         cuts = merged.groupBy("chain_id").agg(
             F.min(F.when(F.col("l1_batch_number").isNull(), F.col("block_number"))).alias("cut"))
-        j = merged.join(F.broadcast(cuts), "chain_id")
-        below = F.col("cut").isNull() | (F.col("block_number") < F.col("cut"))
-        j = j.withColumn("_ready", below)
-        j.where(F.col("_ready")).drop("_ready", "cut").write.mode("overwrite").parquet(_partition(loaded_dir, batch_id))
-        j.where(~F.col("_ready")).drop("_ready", "cut").write.mode("overwrite").parquet(_partition(pending_dir, batch_id))
+        recalled = (loaded.join(F.broadcast(cuts), "chain_id").where(F.col("block_number") > F.col("cut")).drop("cut")
+                    .join(merged.select(*key), key, "left_anti"))
+        j = merged.unionByName(recalled).join(F.broadcast(cuts), "chain_id")
+        j = j.withColumn("_ready", F.col("cut").isNull() | (F.col("block_number") < F.col("cut")))
+        j.where(F.col("_ready")).drop("_ready", "cut").write.mode("overwrite").parquet(partition(loaded_dir, batch_id))
+        j.where(~F.col("_ready")).drop("_ready", "cut").write.mode("overwrite").parquet(partition(pending_dir, batch_id))
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")).start()
@@ -146,10 +134,9 @@ def l1_holdback_batches(stream: DataFrame, root: str, checkpoint_dir: str, avail
 
 def holdback_report(spark: SparkSession, root: str) -> DataFrame:
     """Per ZKsync chain: highest and count of loaded blocks, and the lowest block still waiting on its L1 batch."""
-    loaded = _earlier(spark, f"{root}/loaded", 1 << 62, L1_STATE_DDL)
-    pending = _earlier(spark, f"{root}/pending", 1 << 62, L1_STATE_DDL)
-    last = pending.agg(F.max("batch_id")).first()[0]
-    pending = pending.where(F.col("batch_id") == F.lit(last)) if last is not None else pending
+    pending = snapshot(spark, f"{root}/pending", 1 << 62, L1_STATE_DDL)
+    loaded = earlier(spark, f"{root}/loaded", 1 << 62, L1_STATE_DDL).join(
+        pending.select("chain_id", "block_number"), ["chain_id", "block_number"], "left_anti")
     done = loaded.groupBy("chain_id").agg(F.max("block_number").alias("max_block"),
                                           F.countDistinct("block_number").alias("blocks"))
     waiting = pending.groupBy("chain_id").agg(

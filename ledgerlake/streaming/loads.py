@@ -1,15 +1,17 @@
-"""Micro-batch loads: raw block fetches streamed into the four stored tables.
-
-The raw block stream drives the load. Each micro-batch takes the blocks it
-names, builds every table for exactly those blocks (receipt lists and call
-trees are looked up in the archive with a semi join on the batch's block
-keys), appends each table idempotently and writes the batch's manifest last.
-A batch replayed after a failure between two table writes appends only what
-is missing, so the stored tables never hold a row twice.
+"""Micro-batch loads: raw fetches streamed into the four stored tables.
+
+Blocks, receipt lists and traces are streamed alike. Whatever arrives names a
+block; each micro-batch builds every table for exactly the blocks it names from
+all that has landed by then, appends each table idempotently and writes the
+manifest last. So a receipt list that lands after its block completes that
+block, and a batch replayed after a failure between two table writes appends
+only what is missing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +19,102 @@ from ledgerlake.plans import loads
 from ledgerlake.plans.tables import DATASETS, ChainTables
 from ledgerlake.session import scratch_folder
 from ledgerlake.sinks import tables as sink
+from ledgerlake.sources.archives import RAW_TABLES, read_table
+from ledgerlake.streaming.snapshots import partition, snapshot
 from ledgerlake.streaming.sources import archive_stream
 
+#: Blocks that are built and written at a time; a micro-batch that names more is written in portions.
+MOST_BLOCKS = 10_000
+FOLLOW_DDL = "chain_id bigint, block_number bigint, head bigint"
+
+
+def arrivals(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Chain and number of the block that each landing row of a raw table belongs to, as a stream."""
+    streams = (archive_stream(spark, base_dir, name, files_per_trigger).select("chain_id", "block_number") for name in RAW_TABLES)
+    return reduce(DataFrame.unionByName, streams)
+
+
+def write_blocks(spark: SparkSession, base_dir: str, blocks: DataFrame, warehouse: str, chain_rows: list,
+                 datasets: tuple[str, ...] = tuple(DATASETS), most_blocks: int = MOST_BLOCKS) -> None:
+    """Builds and appends the tables of ``blocks`` (chain_id, block_number), about ``most_blocks`` at a time."""
+    blocks = sink.stage(blocks.distinct())
+    portions = -(-blocks.count() // most_blocks)
+    for i in range(portions):
+        part = blocks.where(F.pmod(F.xxhash64("chain_id", "block_number"), F.lit(portions)) == i)
+        loads.write_tables(spark, ChainTables(spark, base_dir, blocks=part), datasets, warehouse, chain_rows)
+
+
+def _start(stream: DataFrame, write, checkpoint_dir: str, available_now: bool, processing_time: str):
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)).start()
+    if available_now:
+        q.awaitTermination()
+    return q
+
 
 def micro_batch_load(spark: SparkSession, base_dir: str, warehouse: str, checkpoint_dir: str,
                      datasets: tuple[str, ...] = tuple(DATASETS), files_per_trigger: int = 1,
                      available_now: bool = True, processing_time: str = "5 seconds"):
     """Start the load; with ``available_now`` wait until every landed file is loaded."""
     chain_rows = loads._chain_rows(spark, base_dir, None)
-    keys = archive_stream(spark, base_dir, "raw_blocks", files_per_trigger).select("chain_id", "block_number")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        blocks = sink.stage(batch.distinct())
-        if blocks.limit(1).count() == 0:
-            return
-        t = ChainTables(batch.sparkSession, base_dir, blocks=blocks)
-        loads.write_tables(batch.sparkSession, t, datasets, warehouse, chain_rows)
+        write_blocks(batch.sparkSession, base_dir, batch, warehouse, chain_rows, datasets)
 
-    w = keys.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)).start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _start(arrivals(spark, base_dir, files_per_trigger), write, checkpoint_dir, available_now, processing_time)
 
 
-def stored_rows(spark: SparkSession, base_dir: str, warehouse: str,
-                datasets: tuple[str, ...] = tuple(DATASETS)) -> DataFrame:
-    """Rows stored per table across every chain's namespace."""
-    counts = []
-    for d in datasets:
-        n = 0
-        for c in loads._chain_rows(spark, base_dir, None):
-            path = sink.table_path(warehouse, c["chain_name"].replace("-", "_"), d)
-            if sink.table_exists(spark, path):
-                n += spark.read.schema("chain_id bigint, block_date date").parquet(path).count()
-        counts.append((d, n))
-    return spark.createDataFrame(counts, "dataset string, rows bigint")
+def follow_head(spark: SparkSession, base_dir: str, root: str, files_per_trigger: int = 1,
+                available_now: bool = True, processing_time: str = "5 seconds"):
+    """Load blocks as they arrive, each once some head poll is its chain's tip buffer ahead of it.
+
+    Head polls are streamed beside the raw tables. The highest head of each
+    chain counts, so a poll that goes back unloads nothing. Blocks that no poll
+    admits yet wait in a snapshot, which holds the heads as well; it is written
+    after the tables, so a replayed batch finds the same blocks waiting.
+    """
+    chain_rows = loads._chain_rows(spark, base_dir, None)
+    waiting_dir, none = f"{root}/waiting", F.lit(None).cast("long")
+    polls = archive_stream(spark, base_dir, "chain_heads", files_per_trigger).select("chain_id", none.alias("block_number"), "head")
+    stream = arrivals(spark, base_dir, files_per_trigger).withColumn("head", none).unionByName(polls)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = sink.stage(snapshot(session, waiting_dir, batch_id, FOLLOW_DDL).unionByName(batch).distinct())
+        # Heads and buffers hold one row per chain.
+        heads = known.groupBy("chain_id").agg(F.max("head").alias("top"))
+        buffers = read_table(session, base_dir, "chains").select("chain_id", F.coalesce("tip_buffer", F.lit(0)).alias("tip_buffer"))
+        gates = heads.join(buffers, "chain_id").select("chain_id", (F.col("top") - F.col("tip_buffer")).alias("last"))
+        blocks = known.where("block_number is not null").join(F.broadcast(gates), "chain_id", "left")
+        admitted = F.coalesce(F.col("block_number") <= F.col("last"), F.lit(False))
+        write_blocks(session, base_dir, blocks.where(admitted).select("chain_id", "block_number"), f"{root}/warehouse", chain_rows)
+        left = blocks.where(~admitted).select("chain_id", "block_number", "head").unionByName(
+            heads.select("chain_id", none.alias("block_number"), F.col("top").alias("head")))
+        left.write.mode("overwrite").parquet(partition(waiting_dir, batch_id))
+
+    return _start(stream, write, f"{root}/checkpoint", available_now, processing_time)
+
+
+def stored_table(spark: SparkSession, base_dir: str, warehouse: str, dataset: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of one table, over all chains' namespaces."""
+    paths = [sink.table_path(warehouse, c["chain_name"].replace("-", "_"), dataset) for c in loads._chain_rows(spark, base_dir, None)]
+    paths = [p for p in paths if sink.table_exists(spark, p)]
+    none = spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, (spark.read.schema(schema).parquet(p).select(*none.columns) for p in paths), none)
 
 
 def stream_micro_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream every landed raw block file into the four tables; rows stored per table afterwards."""
+    """Stream every landed raw file into the four tables; rows stored per table afterwards."""
     root = scratch_folder(spark, "micro-batch-load")
     micro_batch_load(spark, base_dir, f"{root}/warehouse", f"{root}/checkpoint")
-    return stored_rows(spark, base_dir, f"{root}/warehouse")
+    counts = (stored_table(spark, base_dir, f"{root}/warehouse", d, "chain_id bigint").agg(F.count("*").alias("rows"))
+              .select(F.lit(d).alias("dataset"), "rows") for d in DATASETS)
+    return reduce(DataFrame.unionByName, counts)
+
+
+def follow_chain_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow the landed files to their end, a tip buffer behind each chain's head; highest block and blocks stored per chain."""
+    root = scratch_folder(spark, "follow-head")
+    follow_head(spark, base_dir, root)
+    stored = stored_table(spark, base_dir, f"{root}/warehouse", "blocks", "chain_id bigint, block_number bigint")
+    return stored.groupBy("chain_id").agg(F.max("block_number").alias("max_block"), F.count("*").alias("blocks"))

@@ -15,13 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.sources.archives import SCHEMAS
 
 
-def landing_pattern(base_dir: str, name: str) -> str:
-    """Glob matching every landed file of one table in ``base_dir``."""
-    return os.path.join(base_dir, f"{name}*.parquet")
-
-
 def archive_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over every landed file of table ``name``, with its declared schema."""
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_pattern(base_dir, name)))
+            .parquet(os.path.join(base_dir, f"{name}*.parquet")))

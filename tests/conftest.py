@@ -7,7 +7,7 @@ from ledgerlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session("local[2]", shuffle_partitions=8)
+    return build_session("local[2]", shuffle_partitions=8, **{"spark.driver.memory": "16g"})
 
 
 @pytest.fixture(scope="session")
