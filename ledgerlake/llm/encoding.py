@@ -6,8 +6,9 @@ import json
 import os
 import re
 import unicodedata
+from array import array
+from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Pre-tokenizers that never join text across a blank. For files with one of them, ids of a text are
@@ -45,11 +46,11 @@ class WordEncoder(dict):
     """Encodes whole texts exactly as the tokenizer does, as little-endian unsigned 32-bit ids.
 
     A word seen lately is taken from this dictionary, which holds at most
-    ``2 * remember`` words in two generations. Texts with unusual white space,
+    ``2 * remember`` words in two generations, some 150 bytes each. Texts with unusual white space,
     and files whose pre-tokenizer may look across blanks, go to the tokenizer whole.
     """
 
-    def __init__(self, definition: str, remember: int = 150_000):
+    def __init__(self, definition: str, remember: int = 300_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -64,12 +65,14 @@ class WordEncoder(dict):
         steps = [n.get("type") for n in (normalizer or {}).get("normalizers", [])]
         self.dropped = (plain and pre.get("type") == "Sequence" and pre["pretokenizers"][0] == BLANKS_DROPPED
                         and steps == ["NFC", "Replace", "Lowercase"])
-        self.marks = {t["content"][0] for t in added}
+        self.marks = re.compile("|".join(re.escape(t["content"][0]) for t in added) or r"\Z.").search
         letters, numbers = _latin("L"), _latin("N")
         blank, digit = (" ?", f"[{numbers}]+") if self.kept else ("", f"[{numbers}]")
-        self.pieces = re.compile(f"{CONTRACTIONS}|{blank}[{letters}]+|{blank}{digit}|{blank}[^\\s{letters}{numbers}]+")
-        self.western = re.compile("[!-~¡-¬®-ÿ]+").fullmatch
+        self.pieces = re.compile(f"{CONTRACTIONS}|{blank}[{letters}]+|{blank}{digit}|{blank}[^\\s{letters}{numbers}]+").findall
+        self.western = re.compile(" ?[!-~¡-¬®-ÿ]+").fullmatch
         self.alphabet = _byte_alphabet()
+        self.blank = self.alphabet[32]
+        self.part = lru_cache(50_000)(self._piece)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
@@ -87,18 +90,23 @@ class WordEncoder(dict):
         return self._text(word if self.dropped else " " + word)
 
     def _text(self, text: str) -> bytes:
-        word = text.removeprefix(" ")
-        if not self.western(word) or self.marks & set(word):
+        """Ids of one word, with the blank before it if that counts. Western words skip the whole-text steps."""
+        if not self.western(text) or self.marks(text):
             return self.whole(text)
-        if self.dropped:
-            text = text.lower()
-        model, spell = self.tokenizer.model, self.alphabet
-        return np.array([t.id for piece in self.pieces.findall(text)
-                         for t in model.tokenize(piece.encode().decode("latin-1").translate(spell))], "<u4").tobytes()
+        pieces = self.pieces(text.lower() if self.dropped else text)
+        if len(pieces) == 1:
+            return self._piece(pieces[0])
+        # Often a word seen before, and a comma or full stop.
+        known = self.get(pieces[0].lstrip(" ")) if self.dropped or text[0] == " " else None
+        return (known or self.part(pieces[0])) + b"".join(map(self.part, pieces[1:]))
+
+    def _piece(self, piece: str) -> bytes:
+        spelled = piece.replace(" ", self.blank) if piece.isascii() else piece.encode().decode("latin-1").translate(self.alphabet)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
     def whole(self, text: str) -> bytes:
         """The tokenizer's own ids of a text."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         flat = text.replace("\n", " ")
