@@ -50,7 +50,7 @@ class WordEncoder(dict):
     and files whose pre-tokenizer may look across blanks, go to the tokenizer whole.
     """
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 200_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
