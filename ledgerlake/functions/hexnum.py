@@ -171,21 +171,32 @@ def sum_chunk_aggs(c: Column, prefix: str) -> list[Column]:
 
 
 def chunks_to_text(df: DataFrame, prefix: str, out: str) -> DataFrame:
-    """Normalise summed chunks with carries and render them as base-10 text."""
+    """Normalise summed chunks with carries and render them as base-10 text.
+
+    Single chunks may be negative (a difference of sums), the whole may not.
+    """
     carry = F.lit(0).cast("long")
     tmp = []
     for j in range(_SUM_CHUNKS):
         df = df.withColumn(f"{prefix}t{j}", F.col(f"{prefix}{j}") + carry)
         tmp.append(f"{prefix}t{j}")
-        carry = F.expr(f"`{prefix}t{j}` div {10**_SUM_CHUNK}")
+        carry = F.expr(f"(`{prefix}t{j}` - pmod(`{prefix}t{j}`, {10**_SUM_CHUNK})) div {10**_SUM_CHUNK}")
     parts = [carry.cast("string")]
     for j in reversed(range(_SUM_CHUNKS)):
-        parts.append(F.lpad((F.col(f"{prefix}t{j}") % F.lit(10**_SUM_CHUNK)).cast("string"), 9, "0"))
+        parts.append(F.lpad(F.pmod(f"{prefix}t{j}", F.lit(10**_SUM_CHUNK)).cast("string"), 9, "0"))
     text = F.regexp_replace(F.concat(*parts), "^0+", "")
     df = df.withColumn(out, F.when(text == "", F.lit("0")).otherwise(text))
     return df.drop(*tmp, *[f"{prefix}{j}" for j in range(_SUM_CHUNKS)])
 
 
+def chunk_difference(df: DataFrame, a: str, b: str, a_text: Column, b_text: Column, out: str) -> DataFrame:
+    """Text of sum ``a`` less sum ``b``, with a leading '-' if negative, from their chunks and texts."""
+    sign = F.when(decimal_text_order(a_text) < decimal_text_order(b_text), F.lit(-1)).otherwise(F.lit(1))
+    df = df.withColumns({f"_{out}{j}": sign * (F.col(f"{a}{j}") - F.col(f"{b}{j}")) for j in range(_SUM_CHUNKS)})
+    df = chunks_to_text(df, f"_{out}", f"_{out}_text")
+    return df.withColumn(out, F.when(sign < 0, F.concat(F.lit("-"), f"_{out}_text")).otherwise(F.col(f"_{out}_text"))).drop(f"_{out}_text")
+
+
 def decimal_text_order(c: Column) -> Column:
     """A sort key that orders non-negative base-10 text numerically."""
     return F.struct(F.length(c).alias("n"), c.alias("t"))

@@ -63,13 +63,15 @@ FRAME_FIELDS = [
     T.StructField("input", T.StringType()),
     T.StructField("output", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("undone", T.BooleanType()),     # the frame, or one above it, has an error
     T.StructField("frame_ok", T.BooleanType()),   # every frame of the tree decodes
 ]
 
 _HEX_CHARS = frozenset("0123456789abcdefABCDEF")
 _MAX_UINT256_DIGITS = 64
-# Rows of frames collected before an output batch is handed back to Spark.
+# Frames, and characters of their payloads, collected before an output batch is handed back to Spark.
 _OUT_BATCH_ROWS = 65536
+_OUT_BATCH_CHARS = 32_000_000
 
 
 def choose_trace_fetches(raw_traces: DataFrame) -> DataFrame:
@@ -130,11 +132,15 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
     def empty() -> dict[str, list]:
         return {n: [] for n in names}
 
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({n: out[n] for n in out_schema.names}, schema=out_schema)
+
     out = empty()
-    count = 0
+    count = chars = 0
     for batch in batches:
-        cols = {n: batch.column(n).to_pylist() for n in passthrough + ["payload"]}
-        for r, text in enumerate(cols["payload"]):
+        cols = {n: batch.column(n).to_pylist() for n in passthrough}
+        for r, payload in enumerate(batch.column("payload")):
+            text = payload.as_py()
             try:
                 root = json.loads(text) if text is not None else None
             except ValueError:
@@ -142,16 +148,19 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
             if text is None:
                 continue
             first = len(out["frame_ok"])
+            chars += len(text)
             if not isinstance(root, dict):  # unreadable: one row without a path marks the tree
                 for n in names:
-                    out[n].append(cols[n][r] if n in cols and n != "payload" else None)
+                    out[n].append(cols[n][r] if n in cols else None)
                 out["frame_ok"][-1] = False
                 count += 1
                 continue
             whole = True
-            stack = [(root, [])]
+            stack = [(root, [], False)]
             while stack:
-                frame, path = stack.pop()
+                frame, path, undone = stack.pop()
+                error = _text(frame.get("error"))
+                undone = undone or error is not None
                 calls = frame.get("calls")
                 children = [c for c in calls if isinstance(c, dict)] if isinstance(calls, list) else []
                 whole = whole and (calls is None or isinstance(calls, list) and len(children) == len(calls))
@@ -176,24 +185,25 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
                 out["gas_used"].append(gas_used)
                 out["input"].append(_text(frame.get("input")))
                 out["output"].append(_text(frame.get("output")))
-                out["error"].append(_text(frame.get("error")))
+                out["error"].append(error)
+                out["undone"].append(undone)
                 out["frame_ok"].append(gas_ok and gas_used_ok and (value_ok or not has_value)
                                        and raw_type is not None)
                 count += 1
                 for i in range(len(children) - 1, -1, -1):
-                    stack.append((children[i], path + [i]))
+                    stack.append((children[i], path + [i], undone))
             # A tree is usable only as a whole: one bad frame marks all of its frames.
             if not whole or not all(out["frame_ok"][first:]):
                 out["frame_ok"][first:] = [False] * (len(out["frame_ok"]) - first)
-            if count >= _OUT_BATCH_ROWS:
-                yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+            if count >= _OUT_BATCH_ROWS or chars >= _OUT_BATCH_CHARS:
+                yield packed()
                 out = empty()
-                count = 0
+                count = chars = 0
     if count:
-        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+        yield packed()
 
 
-def flatten_frames(trees: DataFrame) -> DataFrame:
+def flatten_frames(trees: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per call frame of every ``payload`` tree; other columns pass through.
 
     ``trace_address`` is the path from the root (root ``[]``, child ``i``
@@ -202,10 +212,13 @@ def flatten_frames(trees: DataFrame) -> DataFrame:
     text (``*_hex`` keeps the payload text). ``error`` is the frame's own.
     A payload that is no JSON object gives one row without ``trace_address``;
     neither its ``frame_ok`` nor that of a tree with an unreadable call is true.
+    ``undone`` tells whether the frame or one above it has an error. Name the
+    ``fields`` of frames that are needed, so that only they leave Python.
     """
     ship_package(trees.sparkSession)
     passthrough = [c for c in trees.columns if c != "payload"]
-    out_struct = T.StructType([trees.schema[c] for c in passthrough] + FRAME_FIELDS)
+    out_struct = T.StructType([trees.schema[c] for c in passthrough]
+                              + [f for f in FRAME_FIELDS if fields is None or f.name in fields])
     from pyspark.sql.pandas.types import to_arrow_schema
     arrow_schema = to_arrow_schema(out_struct)
 
@@ -251,19 +264,25 @@ def with_block_context(tx_rows: DataFrame, blocks_table: DataFrame, positions: D
     }).drop("_block_hash")
 
 
+def usable_frames(raw_traces: DataFrame, blocks_table: DataFrame, positions: DataFrame,
+                  fields: list[str] | None = None) -> DataFrame:
+    """Frames that the traces table holds, with their block's context and the named ``fields``."""
+    trees = with_block_context(chosen_trees(raw_traces), blocks_table, positions)
+    return flatten_frames(trees, fields and [*fields, "frame_ok"]).where(F.col("frame_ok"))
+
+
 def traces_table(raw_traces: DataFrame, blocks_table: DataFrame, positions: DataFrame) -> DataFrame:
     """Rows of the traces table, in stored column order, for every usable frame."""
-    trees = with_block_context(chosen_trees(raw_traces), blocks_table, positions)
-    frames = flatten_frames(trees).where(F.col("frame_ok"))
+    frames = usable_frames(raw_traces, blocks_table, positions)
     return frames.select(
         ids.trace_id(F.col("chain_id"), F.col("tx_hash"), F.col("trace_type"), F.col("trace_address")).alias("id"),
         *TRACES_COLUMNS[1:],
     )
 
 
-def frame_rows(raw_traces: DataFrame) -> DataFrame:
-    """Frames of every chosen tree with key, path, depth and the payload's raw quantities."""
-    frames = flatten_frames(chosen_trees(raw_traces)).where(F.col("trace_address").isNotNull())
+def frame_rows(raw_traces: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Frames of every chosen tree with key, path, depth and the payload's raw quantities, or just the named ``fields``."""
+    frames = flatten_frames(chosen_trees(raw_traces), fields and [*fields, "trace_address"]).where(F.col("trace_address").isNotNull())
     return frames.withColumn("depth", F.size("trace_address"))
 
 

@@ -114,13 +114,13 @@ def l1_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.withColumn("seal_delay", F.unix_seconds("batch_time") - F.unix_seconds("last_time"))
 
 
-def _frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return traces_op.frame_rows(ChainTables(spark, base_dir).archive.raw_traces)
+def _frames(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    return traces_op.frame_rows(ChainTables(spark, base_dir).archive.raw_traces, list(fields))
 
 
 def call_tree_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per traced transaction: frames, deepest level, failing frames, distinct callees, root type."""
-    f = _frames(spark, base_dir)
+    f = _frames(spark, base_dir, "error", "to_address", "trace_type")
     return f.groupBy("chain_id", "tx_hash").agg(
         F.count(F.lit(1)).alias("frames"),
         F.max("depth").cast("int").alias("max_depth"),
@@ -132,7 +132,7 @@ def call_tree_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reverted_calls_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed call frames per chain, called address and exact error text."""
-    f = _frames(spark, base_dir).where(F.col("error").isNotNull())
+    f = _frames(spark, base_dir, "error", "to_address").where(F.col("error").isNotNull())
     return f.groupBy("chain_id", "to_address", "error").agg(
         F.count(F.lit(1)).alias("frames"),
         F.countDistinct("tx_hash").alias("transactions"),

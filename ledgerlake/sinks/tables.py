@@ -42,6 +42,7 @@ REQUIRED = {
 }
 
 MANIFEST = "_manifest"
+REJECTS = "_rejects"
 
 
 def stored_columns(table: str, family: str) -> list[str]:
@@ -125,7 +126,7 @@ def stage(batch: DataFrame) -> DataFrame:
 
 
 def idempotent_append(spark: SparkSession, path: str, batch: DataFrame, table: str,
-                      columns: list[str]) -> int:
+                      columns: list[str], span: tuple[int, int] | None = None) -> int:
     """Append the rows of ``batch`` whose insert id is not stored yet; returns rows written.
 
     The batch is deduplicated on insert id (one copy kept), then anti-joined
@@ -133,14 +134,18 @@ def idempotent_append(spark: SparkSession, path: str, batch: DataFrame, table: s
     that prunes Parquet row groups. The rows to write are checkpointed before
     the append, so a retried task never re-runs the anti-join against files
     this very append has started to write. Rows are spread by day with a
-    rebalance hint so one large day does not become one task.
+    rebalance hint so one large day does not become one task. With ``span``, the
+    lowest and highest block that the batch may hold, it is computed only once;
+    otherwise stage it first.
     """
     rows = batch.select(*columns)
-    bounds = rows.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
-    if not bounds["n"]:
-        return 0
-    lo, hi = bounds["lo"], bounds["hi"]
+    if span is None:
+        bounds = rows.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"),
+                          F.count(F.lit(1)).alias("n")).first()
+        if not bounds["n"]:
+            return 0
+        span = bounds["lo"], bounds["hi"]
+    lo, hi = span
     new = with_insert_ids(rows, table, lo).dropDuplicates(["insert_id"])
     if table_exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path)
@@ -213,5 +218,11 @@ def append_manifest(spark: SparkSession, warehouse: str, namespace: str, load_id
     out.coalesce(1).write.mode("append").parquet(table_path(warehouse, namespace, MANIFEST))
 
 
+def append_rejects(spark: SparkSession, warehouse: str, namespace: str, rejects: DataFrame) -> None:
+    """Record rejected units of a load that are not recorded yet."""
+    path = table_path(warehouse, namespace, REJECTS)
+    rejects.subtract(read_stored(spark, path, rejects.schema)).write.mode("append").parquet(path)
+
+
 def read_manifest(spark: SparkSession, warehouse: str, namespace: str) -> DataFrame:
     return read_stored(spark, table_path(warehouse, namespace, MANIFEST), MANIFEST_SCHEMA)

@@ -9,11 +9,11 @@ that the watermark has closed are never revised again.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sinks.tables import table_exists
+
 
 def run_to_drain(stream: DataFrame, key: list[str], out_dir: str, checkpoint_dir: str,
                  available_now: bool = True, processing_time: str | None = None):
@@ -32,7 +32,7 @@ def run_to_drain(stream: DataFrame, key: list[str], out_dir: str, checkpoint_dir
 
 def latest_rows(spark: SparkSession, out_dir: str, key: list[str], schema_ddl: str) -> DataFrame:
     """The newest revision of every key in an upsert log (empty with ``schema_ddl`` when none was written)."""
-    if not os.path.exists(out_dir) and "://" not in out_dir:
+    if not table_exists(spark, out_dir):
         return spark.createDataFrame([], schema_ddl)
     log = spark.read.parquet(out_dir)
     cols = [c for c in log.columns if c != "_batch_id"]
