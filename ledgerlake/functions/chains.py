@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +39,10 @@ class Family:
     """A schema family: the chain ids that use it and the extra header columns it adds.
 
     ``extra_block_keys`` lists (payload key, column, kind) with kind ``long``
-    (hex quantity below 2^63) or ``text`` (copied as is). Existing families
+    (hex quantity below 2^63) or ``text`` (copied as is). ``tx_types`` are
+    transaction types of its own, priced by ``gasPrice``, and ``extra_tx_keys``
+    the columns it adds to transactions, with kind ``text``, ``boolean`` or
+    ``uint256`` (exact base-10 text of a hex quantity). Existing families
     are never changed by adding one; a chain id belongs to the first family
     in a list that names it, and to Ethereum when none does.
     """
@@ -47,6 +50,8 @@ class Family:
     name: str
     chain_ids: tuple[int, ...]
     extra_block_keys: tuple[tuple[str, str, str], ...] = ()
+    tx_types: tuple[int, ...] = ()
+    extra_tx_keys: tuple[tuple[str, str, str], ...] = ()
 
 
 BUILT_IN_FAMILIES = (
@@ -55,9 +60,14 @@ BUILT_IN_FAMILIES = (
 )
 
 
+# Rollups whose deposits from the base chain are transactions of type 126.
+OP = Family("op", (10, 8453), tx_types=(126,), extra_tx_keys=(
+    ("sourceHash", "source_hash", "text"), ("mint", "mint", "uint256"), ("isSystemTx", "is_system_tx", "boolean")))
+
+
 def with_chain_ids(family: Family, ids: tuple[int, ...]) -> Family:
     """The same family with more chain ids."""
-    return Family(family.name, tuple(dict.fromkeys(family.chain_ids + tuple(ids))), family.extra_block_keys)
+    return replace(family, chain_ids=tuple(dict.fromkeys(family.chain_ids + tuple(ids))))
 
 
 def family_column(chain_id: Column, families: tuple[Family, ...] = BUILT_IN_FAMILIES) -> Column:

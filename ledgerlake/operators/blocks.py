@@ -78,17 +78,22 @@ def _body_kind(txs: Column) -> Column:
 
 
 def decode_blocks(raw_blocks: DataFrame) -> DataFrame:
-    """Typed header fields, body kind and raw transaction texts per chosen block.
+    """Typed header fields, body kind and raw transaction texts per chosen block; see ``decode_fetches``."""
+    return decode_fetches(latest_payload(raw_blocks, BLOCK_KEY))
+
+
+def decode_fetches(fetches: DataFrame, *kept: str) -> DataFrame:
+    """Typed header fields, body kind and raw transaction texts of each block fetch, with the ``kept`` columns.
 
     Output keeps the raw key (``chain_id``, ``key_block``) next to the decoded
     header; ``quantities_ok`` and ``time_ok`` say whether the header can be
     stored, ``body`` whether its transactions can be read.
     """
-    chosen = latest_payload(raw_blocks, BLOCK_KEY).withColumnRenamed("block_number", "key_block")
+    chosen = fetches.withColumnRenamed("block_number", "key_block")
     is_object = F.ltrim(F.col("payload")).startswith("{")
     p = F.from_json(F.col("payload"), BLOCK_PAYLOAD)
     df = chosen.select(
-        "chain_id", "key_block", "fetched_at",
+        "chain_id", "key_block", "fetched_at", *kept,
         is_object.alias("is_object"),
         F.when(is_object, p).alias("p"),
     )

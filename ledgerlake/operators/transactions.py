@@ -51,13 +51,20 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def parse_tx(tx_json: Column) -> list[Column]:
+def extra_columns(families: tuple[chains.Family, ...]) -> list[str]:
+    """Columns that ``families`` add to transactions."""
+    return list(dict.fromkeys(column for f in families for _, column, _ in f.extra_tx_keys))
+
+
+def parse_tx(tx_json: Column, families: tuple[chains.Family, ...] = ()) -> list[Column]:
     """Parse a transaction object once: its fields as ``t`` and its key names as ``tx_keys``.
 
     Absent and null keys differ for ZKsync native types, so the key list is
     read from the text as well.
     """
-    return [F.from_json(tx_json, TX).alias("t"), F.json_object_keys(tx_json).alias("tx_keys")]
+    own = dict.fromkeys(key for f in families for key, _, _ in f.extra_tx_keys if key not in TX.names)
+    schema = T.StructType(TX.fields + [T.StructField(key, _S) for key in own])
+    return [F.from_json(tx_json, schema).alias("t"), F.json_object_keys(tx_json).alias("tx_keys")]
 
 
 # Transaction quantities: (column, payload key, kind). Which fee fields a row keeps depends on its type.
@@ -70,7 +77,21 @@ TX_QUANTITIES = [
 TX_L1_QUANTITIES = [("tx_l1_batch_number", "l1BatchNumber"), ("tx_l1_batch_tx_index", "l1BatchTxIndex")]
 
 
-def with_tx_fields(df: DataFrame) -> DataFrame:
+def _family_fields(df: DataFrame, families: tuple[chains.Family, ...]) -> DataFrame:
+    """The columns that families add, null on other chains; ``tx_extras_ok`` is false where an amount is no hex quantity."""
+    columns = {c: F.lit(None) for c in extra_columns(families)}
+    ok = F.lit(True)
+    for f in families:
+        ours = F.col("chain_id").isin(*f.chain_ids)
+        for key, column, kind in f.extra_tx_keys:
+            raw = F.col("t")[key]
+            value = {"text": raw, "boolean": raw.try_cast("boolean"), "uint256": hexnum.uint256_text(raw)}[kind]
+            columns[column] = F.when(ours, value).otherwise(columns[column])
+            ok = ok & (~ours | raw.isNull() | value.isNotNull())
+    return df.withColumns(columns | {"tx_extras_ok": ok})
+
+
+def with_tx_fields(df: DataFrame, families: tuple[chains.Family, ...] = ()) -> DataFrame:
     """Typed transaction fields under the fee rules, from parsed columns ``t`` and ``tx_keys``.
 
     Types 0 and 1 keep ``gas_price``; 2, 3 and 4 keep both max fees; 3 also
@@ -78,6 +99,7 @@ def with_tx_fields(df: DataFrame) -> DataFrame:
     and its native types (anything else) keep ``gas_price`` too but need the
     keys nonce, gas and to. Adds ``type_known``, ``keys_ok`` and
     ``tx_quantities_ok`` (every used quantity valid, value within 256 bits).
+    ``families`` bring transaction types and columns of their own.
     """
     t = F.col("t")
     zk = chains.is_zksync(F.col("chain_id"))
@@ -85,7 +107,12 @@ def with_tx_fields(df: DataFrame) -> DataFrame:
     specs += [(n, F.when(zk, t[k]), "long") for n, k in TX_L1_QUANTITIES]
     df = hexnum.with_quantities(df, specs)
     ty = F.col("tx_type")
+    df = _family_fields(df, families)
+    added = F.lit(False)
+    for f in families:
+        added = added | (F.col("chain_id").isin(*f.chain_ids) & ty.isin(*f.tx_types))
     df = df.withColumns({
+        "_added": F.coalesce(added, F.lit(False)),
         "_std": F.coalesce(ty.isin(*STANDARD_TYPES), F.lit(False)),
         "_legacy": F.coalesce(ty.isin(*LEGACY_FEE_TYPES), F.lit(False)),
         "_dynamic": F.coalesce(ty.isin(*DYNAMIC_FEE_TYPES), F.lit(False)),
@@ -95,7 +122,7 @@ def with_tx_fields(df: DataFrame) -> DataFrame:
     })
     df = hexnum.with_uint256_text(df, [(F.col("value_hex"), "value")])
     native = F.col("_zk") & ~F.col("_std")
-    uses_gas_price = F.col("_legacy") | native
+    uses_gas_price = F.col("_legacy") | native | F.col("_added")
     uses_max_fees = F.col("_dynamic") | F.col("_zk")
     keys = F.col("tx_keys")
     has_keys = F.lit(True)
@@ -103,7 +130,7 @@ def with_tx_fields(df: DataFrame) -> DataFrame:
         has_keys = has_keys & F.array_contains(keys, k)
     ok = (
         F.col("tx_type_ok") & t["type"].isNotNull() & F.col("nonce_ok") & F.col("gas_limit_ok")
-        & F.col("tx_position_ok")
+        & F.col("tx_position_ok") & F.col("tx_extras_ok")
         & (~uses_gas_price | F.col("gas_price_any_ok"))
         & (~uses_max_fees | (F.col("max_fee_any_ok") & F.col("max_prio_any_ok")))
         & (~F.col("_blob") | F.col("blob_fee_any_ok"))
@@ -122,11 +149,11 @@ def with_tx_fields(df: DataFrame) -> DataFrame:
         "blobs": F.when(blob, F.coalesce(t["blobs"], _empty())).otherwise(_empty()),
         "commitments": F.when(blob, F.coalesce(t["commitments"], _empty())).otherwise(_empty()),
         "proofs": F.when(blob, F.coalesce(t["proofs"], _empty())).otherwise(_empty()),
-        "type_known": F.col("_std") | F.col("_zk"),
+        "type_known": F.col("_std") | F.col("_zk") | F.col("_added"),
         "keys_ok": F.coalesce(~native | has_keys, F.lit(False)),
         "tx_quantities_ok": F.coalesce(ok, F.lit(False)),
     })
-    return df.drop("_std", "_legacy", "_dynamic", "_blob", "_zk", "gas_price_any", "max_fee_any",
+    return df.drop("_added", "tx_extras_ok", "_std", "_legacy", "_dynamic", "_blob", "_zk", "gas_price_any", "max_fee_any",
                    "max_prio_any", "blob_fee_any", *[f"{n}_ok" for n, _, _ in specs])
 
 
@@ -204,12 +231,13 @@ def paired_rows(decoded_blocks: DataFrame, raw_receipts: DataFrame,
              F.col("z.tx").alias("tx"), F.col("z.r").alias("r"))
 
 
-def _typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
-                 times: DataFrame | None = None) -> DataFrame:
+def typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
+                 times: DataFrame | None = None, families: tuple[chains.Family, ...] = ()) -> DataFrame:
+    """Transactions paired with their receipts, typed, each with the ``reject_reason`` that keeps it out of the table."""
     p = paired_rows(decoded_blocks, raw_receipts, times)
     extra = ["foreign_times"] if times is not None else []
-    p = p.select("chain_id", "key_block", "time_s", *extra, "pos", "r", "n_receipts", *parse_tx(F.col("tx")))
-    p = with_tx_fields(p)
+    p = p.select("chain_id", "key_block", "time_s", *extra, "pos", "r", "n_receipts", *parse_tx(F.col("tx"), families))
+    p = with_tx_fields(p, families)
     p = receipts_op.with_receipt_fields(p, "r", "r_")
     reason = (
         F.when(F.col("n_receipts").isNull(), F.lit("null_payload"))
@@ -235,13 +263,13 @@ def _typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
         "blob_versioned_hashes", "max_fee_per_blob_gas", "blobs", "commitments", "proofs",
         F.col("tx_l1_batch_number").alias("l1_batch_number"),
         F.col("tx_l1_batch_tx_index").alias("l1_batch_tx_index"),
-        reason.alias("reject_reason"),
+        *extra_columns(families), reason.alias("reject_reason"),
     )
 
 
 def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
-                       blocks_table: DataFrame | None = None) -> DataFrame:
-    """Rows of the transactions table, in stored column order.
+                       blocks_table: DataFrame | None = None, families: tuple[chains.Family, ...] = ()) -> DataFrame:
+    """Rows of the transactions table, in stored column order, then the columns that ``families`` add.
 
     Block time and date come from the blocks-table row of the receipt's block
     number, else the epoch. That is almost always the block the body came
@@ -252,20 +280,21 @@ def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
     if blocks_table is None:
         blocks_table = blocks_op.blocks_table(decoded_blocks)
     times = blocks_table.select("chain_id", "block_number", timefn.epoch_seconds(F.col("block_time")).alias("time_s"))
-    rows = _typed_pairs(decoded_blocks, raw_receipts, times).where(F.col("reject_reason").isNull())
+    rows = typed_pairs(decoded_blocks, raw_receipts, times, families).where(F.col("reject_reason").isNull())
     own = F.col("block_number") == F.col("key_block")
     secs = F.coalesce(F.when(own, F.col("time_s")).otherwise(F.try_element_at("foreign_times", F.col("block_number"))),
                       F.lit(0).cast("long"))
     return rows.select(
         ids.tx_id(F.col("chain_id"), F.col("tx_hash")).alias("id"), "chain_id",
         timefn.utc_timestamp(secs).alias("block_time"), timefn.utc_date(secs).alias("block_date"),
-        *TRANSACTIONS_COLUMNS[4:],
+        *TRANSACTIONS_COLUMNS[4:], *extra_columns(families),
     )
 
 
-def transaction_rejects(decoded_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+def transaction_rejects(decoded_blocks: DataFrame, raw_receipts: DataFrame,
+                        families: tuple[chains.Family, ...] = ()) -> DataFrame:
     """Rejects of the transactions dataset, one row per rejected transaction of a loadable block."""
-    rows = _typed_pairs(decoded_blocks, raw_receipts).where(F.col("reject_reason").isNotNull())
+    rows = typed_pairs(decoded_blocks, raw_receipts, families=families).where(F.col("reject_reason").isNotNull())
     return rows.select(
         "chain_id", F.col("key_block").alias("block_number"), F.col("body_tx_hash").alias("tx_hash"),
         F.lit("transactions").alias("dataset"), F.col("reject_reason").alias("reason"),

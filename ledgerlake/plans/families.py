@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions import chains, hexnum
 from ledgerlake.operators.fetches import BLOCK_KEY, latest_payload
+from ledgerlake.operators.transactions import extra_columns
+from ledgerlake.plans.tables import ChainTables
+from ledgerlake.session import scratch_folder
 from ledgerlake.sources.archives import read_table
 
 
@@ -58,3 +61,23 @@ def extend_chain_family(spark: SparkSession, base_dir: str) -> DataFrame:
     """Family and extra columns of every chosen block, with families extended from the chains metadata."""
     fams = families_from_metadata(spark, base_dir)
     return family_extra_columns(read_table(spark, base_dir, "raw_blocks"), fams)
+
+
+def write_family_transactions(spark: SparkSession, base_dir: str, family: chains.Family, path: str) -> DataFrame:
+    """Build the transactions of a family's chains, own types and columns included, into a table partitioned by day.
+
+    Rejected transactions go beside it, to ``<path>_rejects``. Returns the stored table.
+    """
+    t = ChainTables(spark, base_dir, families=(family,))
+    ours = F.col("chain_id").isin(*family.chain_ids)
+    t.rejects_of("transactions").where(ours).write.parquet(f"{path}_rejects")
+    rows = t.transactions.where(ours)
+    rows.write.partitionBy("block_date").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def build_op_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions of the OP chains, deposits included, with the columns that deposits add."""
+    stored = write_family_transactions(spark, base_dir, chains.OP, f"{scratch_folder(spark, 'op')}/transactions")
+    return stored.select("chain_id", "block_number", "block_date", "tx_hash", "tx_type", "status", "from_address", "to_address", "value",
+                         "gas_price", "max_fee_per_gas", "gas_used", *extra_columns((chains.OP,)))

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import chains
 from ledgerlake.operators import blocks as blocks_op
 from ledgerlake.operators import receipts as receipts_op
 from ledgerlake.operators import traces as traces_op
@@ -43,9 +44,10 @@ class ChainTables:
 
     def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
                  start: int | None = None, end: int | None = None, cache_raw: bool = False,
-                 blocks: DataFrame | None = None):
+                 blocks: DataFrame | None = None, families: tuple[chains.Family, ...] = ()):
         self.spark = spark
         self.base_dir = base_dir
+        self.families = families
         self.archive = Archive(spark, base_dir, chain_id=chain_id, start=start, end=end, cache=cache_raw,
                                blocks=blocks)
 
@@ -59,7 +61,7 @@ class ChainTables:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return tx_op.transactions_table(self.decoded_blocks, self.archive.raw_receipts, self.blocks)
+        return tx_op.transactions_table(self.decoded_blocks, self.archive.raw_receipts, self.blocks, self.families)
 
     @cached_property
     def receipt_lists(self) -> DataFrame:
@@ -88,7 +90,7 @@ class ChainTables:
         if dataset == "blocks":
             r = blocks_op.block_rejects(raw.raw_blocks, self.decoded_blocks)
         elif dataset == "transactions":
-            r = tx_op.transaction_rejects(self.decoded_blocks, raw.raw_receipts)
+            r = tx_op.transaction_rejects(self.decoded_blocks, raw.raw_receipts, self.families)
         elif dataset == "logs":
             r = receipts_op.log_rejects(raw.raw_receipts)
         elif dataset == "traces":
