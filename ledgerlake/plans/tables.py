@@ -118,41 +118,37 @@ def first_reason(rejects: DataFrame) -> DataFrame:
     )
 
 
-def checked(rows: DataFrame, rejects: DataFrame, mode: str) -> DataFrame:
+def checked(t: ChainTables, dataset: str, mode: str) -> DataFrame:
     """Rows of a build; in strict mode first make sure there is no reject at all."""
     if mode == "strict":
-        first = rejects.limit(1).collect()
+        first = t.rejects_of(dataset).limit(1).collect()
         if first:
             r = first[0]
             raise RejectedRows(f"{r['dataset']} rejects chain {r['chain_id']} block {r['block_number']} "
                                f"tx {r['tx_hash']}: {r['reason']}")
     elif mode != "quarantine":
         raise ValueError(f"unknown mode {mode!r}")
-    return rows
+    return t.table(dataset)
 
 
 def build_blocks_table(spark: SparkSession, base_dir: str, mode: str = "quarantine") -> DataFrame:
     """The blocks table of every chain in ``base_dir``; rejected blocks are left out."""
-    t = ChainTables(spark, base_dir)
-    return checked(t.blocks, t.rejects_of("blocks"), mode)
+    return checked(ChainTables(spark, base_dir), "blocks", mode)
 
 
 def build_transactions_table(spark: SparkSession, base_dir: str, mode: str = "quarantine") -> DataFrame:
     """The transactions table: body transactions paired by position with receipts."""
-    t = ChainTables(spark, base_dir)
-    return checked(t.transactions, t.rejects_of("transactions"), mode)
+    return checked(ChainTables(spark, base_dir), "transactions", mode)
 
 
 def build_logs_table(spark: SparkSession, base_dir: str, mode: str = "quarantine") -> DataFrame:
     """The logs table: one row per log of every chosen receipt list."""
-    t = ChainTables(spark, base_dir)
-    return checked(t.logs, t.rejects_of("logs"), mode)
+    return checked(ChainTables(spark, base_dir), "logs", mode)
 
 
 def build_traces_table(spark: SparkSession, base_dir: str, mode: str = "quarantine") -> DataFrame:
     """The traces table: every chosen call tree flattened, with block context."""
-    t = ChainTables(spark, base_dir)
-    return checked(t.traces, t.rejects_of("traces"), mode)
+    return checked(ChainTables(spark, base_dir), "traces", mode)
 
 
 def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 
 import pytest
 
+from ledgerlake.plans import families
 from ledgerlake.plans.tables import ChainTables
 
 FETCHED = dt.datetime(2026, 5, 5)
@@ -95,3 +96,16 @@ def test_shorter_receipt_list_wins(built):
     assert "0xc" in rows and "0xd" in rows and "0xe" not in rows
     assert [(r["tx_hash"], r["reason"]) for r in rejects] == [("0xe", "receipt_mismatch")]
     assert rows["0xc"]["value"] == "5" and rows["0xc"]["id"] == "tx_1_0xc"
+
+
+def test_deposits_load_once_their_family_is_given(spark, tmp_path):
+    txs = [_tx("0xa", 126, gasPrice="0x9", maxFeePerGas="0x8", sourceHash="0xs", mint=hex(2**200), isSystemTx="true"),
+           _tx("0xb", 2, maxFeePerGas="0x8", maxPriorityFeePerGas="0x1"), _tx("0xc", 99, gasPrice="0x9")]
+    for name, payload in {"raw_blocks": _header(7, txs), "raw_receipts": [_receipt(t["hash"], 7) for t in txs]}.items():
+        spark.createDataFrame([(c, 7, FETCHED, json.dumps(payload)) for c in (1, 10)],
+                              "chain_id long, block_number long, fetched_at timestamp, payload string").write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = {r["tx_hash"]: r for r in families.build_op_transactions(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"0xa", "0xb"} and rows["0xb"]["source_hash"] is None and {r["chain_id"] for r in rows.values()} == {10}
+    a = rows["0xa"]
+    assert (int(a["gas_price"]), a["max_fee_per_gas"], a["source_hash"], a["mint"], a["is_system_tx"]) == (9, None, "0xs", str(2**200), True)
+    assert {r["tx_hash"] for r in ChainTables(spark, str(tmp_path)).transactions.collect()} == {"0xb"}
