@@ -1,8 +1,9 @@
 """Stored tables: layout, family schemas, idempotent appends and the load manifest.
 
-A warehouse folder holds one namespace per chain (its name with '-' made
-'_'), and in it one Parquet table per dataset, partitioned by
-``block_date``, plus ``_manifest``. Appends never overwrite a partition:
+A warehouse folder holds one Parquet table per dataset, plus ``_manifest`` and
+``_rejects``, each partitioned by ``namespace`` (a chain's name with '-' made
+'_'); the datasets also by ``block_date``. So one job can write all chains, and
+one chain's part is a table of its own. Appends never overwrite a partition:
 each batch is anti-joined, on insert ids, against the stored rows of its
 own block range (a range filter that reaches the Parquet scan), and only
 new rows are written. Resending a batch, or loading an overlapping range,
@@ -11,7 +12,9 @@ therefore adds nothing twice.
 
 from __future__ import annotations
 
+import operator
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +68,8 @@ def all_columns(table: str) -> list[str]:
 
 
 def table_path(warehouse: str, namespace: str, table: str) -> str:
-    return os.path.join(warehouse, namespace, table)
+    """Where one chain's rows of ``table`` lie."""
+    return os.path.join(warehouse, table, f"namespace={namespace}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -170,6 +174,35 @@ ID_COLUMNS = {
 }
 
 
+def append_chains(spark: SparkSession, warehouse: str, table: str, batch: DataFrame, namespaces: dict[int, str]) -> int:
+    """Append a staged batch of several chains, each row to its chain's namespace, in one pass; returns rows written.
+
+    Repeats collapse as in ``idempotent_append``. Chains without a namespace are
+    left out. ``namespaces`` and the block ranges hold one entry per chain.
+    """
+    found = batch.groupBy("chain_id").agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()
+    spans = [(r["chain_id"], namespaces[r["chain_id"]], r["lo"], r["hi"]) for r in found if r["chain_id"] in namespaces]
+    if not spans:
+        return 0
+    ranges = F.broadcast(spark.createDataFrame(spans, "chain_id bigint, namespace string, _lo bigint, _hi bigint"))
+    path, key = os.path.join(warehouse, table), ["namespace", "insert_id"]
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(ranges, "chain_id").withColumn("insert_id", insert_id_of(table, F.col("_lo")))
+
+    new = named(batch).dropDuplicates(key)
+    if table_exists(spark, path):
+        number = F.col("block_number")
+        touched = reduce(operator.or_, ((F.col("namespace") == name) & (number.between(lo, hi) | number.isNull()) for _, name, lo, hi in spans))
+        stored = spark.read.schema(f"{ID_COLUMNS[table]}, namespace string").parquet(path).where(touched).drop("namespace")
+        new = new.join(named(stored).select(*key), key, "left_anti")
+    new = stage(new.drop("insert_id", "_lo", "_hi"))
+    for family in (chains.ETHEREUM, chains.ZKSYNC):
+        rows = new.where(chains.family_of(F.col("chain_id")) == family).select("namespace", *stored_columns(table, family))
+        rows.hint("rebalance", "namespace", "block_date").write.mode("append").partitionBy("namespace", "block_date").parquet(path)
+    return new.count()
+
+
 def stored_insert_ids(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Insert id, chain, block number and day of every stored row of a table."""
     rows = spark.read.schema(ID_COLUMNS[table]).parquet(path)
@@ -191,19 +224,17 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def manifest_rows(loaded_blocks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per (chain_id, dataset): range and count of loaded blocks, and rows of the dataset.
+    """Per (chain_id, dataset): range and count of loaded blocks, and the number of rows in ``tables``.
 
-    Loaded blocks count even when they produced no row in a dataset; rows of
-    a dataset count only for loaded blocks.
+    Loaded blocks count even when they produced no row in a dataset.
     """
-    key = ["chain_id", "block_number"]
-    blocks = loaded_blocks.select(*key).distinct()
+    blocks = loaded_blocks.select("chain_id", "block_number").distinct()
     span = blocks.groupBy("chain_id").agg(
         F.min("block_number").alias("min_block"), F.max("block_number").alias("max_block"),
         F.count(F.lit(1)).alias("blocks"))
     out = None
     for name, rows in tables.items():
-        counts = rows.join(blocks, key, "left_semi").groupBy("chain_id").agg(F.count(F.lit(1)).alias("rows"))
+        counts = rows.groupBy("chain_id").agg(F.count(F.lit(1)).alias("rows"))
         r = span.join(counts, "chain_id", "left").select(
             "chain_id", F.lit(name).alias("dataset"), "min_block", "max_block", "blocks",
             F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
@@ -211,11 +242,12 @@ def manifest_rows(loaded_blocks: DataFrame, tables: dict[str, DataFrame]) -> Dat
     return out
 
 
-def append_manifest(spark: SparkSession, warehouse: str, namespace: str, load_id: str, rows: DataFrame) -> None:
-    """Record a load's manifest rows; called after every table of the load is written."""
-    out = rows.select(F.lit(load_id).alias("load_id"), "chain_id", "dataset", "min_block", "max_block", "blocks",
-                      "rows", F.current_timestamp().alias("written_at"))
-    out.coalesce(1).write.mode("append").parquet(table_path(warehouse, namespace, MANIFEST))
+def append_manifest(spark: SparkSession, warehouse: str, namespaces: dict[int, str], load_id: str, rows: DataFrame) -> None:
+    """Record a load's manifest rows in their chains' namespaces; called after every table of the load is written."""
+    names = F.broadcast(spark.createDataFrame(list(namespaces.items()), "chain_id bigint, namespace string"))
+    out = rows.join(names, "chain_id").select(F.lit(load_id).alias("load_id"), "chain_id", "dataset", "min_block", "max_block", "blocks",
+                                              "rows", F.current_timestamp().alias("written_at"), "namespace")
+    out.coalesce(1).write.mode("append").partitionBy("namespace").parquet(os.path.join(warehouse, MANIFEST))
 
 
 def append_rejects(spark: SparkSession, warehouse: str, namespace: str, rejects: DataFrame) -> None:

@@ -13,6 +13,7 @@ from datetime import date, datetime
 import pytest
 
 from ledgerlake.plans import checks, loads, metrics, reports, tables
+from ledgerlake.sinks import tables as sink
 from ledgerlake.sources.archives import SCHEMAS
 
 MIDNIGHT = 1_777_852_800
@@ -118,6 +119,7 @@ def histogram(chain, name, bounds, counts, total, n):
 STORED = [(1, 10, 10), (1, 11, 22), (1, 13, 46), (1, 14, 58), (324, 5, 5), (324, 6, 7), (324, 7, 9)]
 CALLS = [(1, "t1", (), 2, "0xc1", None), (1, "t1", (0,), 0, "0xc2", "reverted"), (1, "t1", (1,), 1, "0xc1", None), (1, "t1", (1, 0), 0, "0xc2", None),
          (1, "t4", (), 0, "0xnew", None), (1, "t5", (), 0, "0xc1", "out of gas"), (324, "t6", (), 0, "0xc1", None)]
+SENT = [(1, 10, "t1"), (1, 10, "t2"), (1, 10, "t3"), (1, 13, "t4"), (1, 14, "t5"), (324, 5, "t6"), (324, 6, "t7")]
 
 # Job, the columns that are compared (all of them if none are named), and the rows.
 CASES = [
@@ -198,6 +200,19 @@ CASES = [
     (loads.load_complete, "", [(1, True, ()), (2, False, ("receipts",))]),
     (loads.load_manifest, "", [(1, "blocks", 10, 14, 4, 4), (1, "transactions", 10, 14, 4, 5), (1, "logs", 10, 14, 4, 3), (1, "traces", 10, 14, 4, 6),
                                (324, "blocks", 5, 7, 3, 3), (324, "transactions", 5, 7, 3, 2), (324, "logs", 5, 7, 3, 0), (324, "traces", 5, 7, 3, 1)]),
+    (loads.fan_out_write, "", [("blocks", 7), ("transactions", 7), ("logs", 3), ("traces", 7)]),
+    (loads.insert_ids, "", [
+        *[("blocks", f"block_{c}_0xb{n}", f"block-{n}") for c, n, _ in STORED],
+        *[("transactions", f"tx_{c}_{h}", f"tx-{n}-{h}") for c, n, h in SENT],
+        *[("logs", f"log_1_{h}_{i}", f"log-10-{h}-0-{i}") for h, i in (("t1", 0), ("t1", 1), ("t2", 1))],
+        ("traces", "trace_1_t1_call", "trace-10-t1-"), ("traces", "trace_1_t1_call_0", "trace-10-t1-0"), ("traces", "trace_1_t1_staticcall_1", "trace-10-t1-1"),
+        ("traces", "trace_1_t1_call_1_0", "trace-10-t1-1-0"), ("traces", "trace_1_t4_create", "trace-13-t4-"), ("traces", "trace_1_t5_call", "trace-14-t5-"),
+        ("traces", "trace_324_t6_call", "trace-5-t6-")]),
+    (loads.primary_keys, "table_name chain_id tx_hash id", [
+        *[("blocks", c, None, f"block_{c}_0xb{n}") for c, n, _ in STORED], *[("transactions", c, h, f"tx_{c}_{h}") for c, _, h in SENT],
+        *[("logs", 1, h, f"log_1_{h}_{i}") for h, i in (("t1", 0), ("t1", 1), ("t2", 1))],
+        *[("traces", c, h, f"trace_{c}_{h}_{k}") for c, h, k in ((1, "t1", "call"), (1, "t1", "call_0"), (1, "t1", "staticcall_1"), (1, "t1", "call_1_0"),
+                                                                 (1, "t4", "create"), (1, "t5", "call"), (324, "t6", "call"))]]),
     (metrics.metrics_progress, "", [(1, 3, 13, 0.3, 12, 0)]),
     (metrics.metrics_throughput, "", [(1, at(0), 2, 2 / 60), (1, at(60), 1, 1 / 60)]),
     (metrics.rpc_latency_histogram, "", histogram(1, "get", ["0.025", "0.05", "0.075", "0.1", "0.15", "0.2", "0.3", "0.5", "1", "5", "10"],
@@ -218,3 +233,9 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, archive, job, columns, row
     if columns:
         found = found.select(*columns.split())
     assert Counter(map(plain, found.collect())) == Counter(map(plain, rows))
+
+
+def test_manifest_counts_the_rows_that_were_written(spark, data_root, tmp_path):
+    written = {r.dataset: r.rows for r in loads.fan_out_write(spark, f"{data_root}/sf0.01", warehouse=str(tmp_path)).collect()}
+    recorded = spark.read.parquet(f"{tmp_path}/{sink.MANIFEST}").groupBy("dataset").sum("rows").collect()
+    assert dict(recorded) == written == {d: spark.read.parquet(f"{tmp_path}/{d}").count() for d in tables.DATASETS}

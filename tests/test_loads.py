@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from ledgerlake.plans import loads
+from ledgerlake.sinks import tables as sink
 from ledgerlake.sources.archives import SCHEMAS
 
 FETCHED = datetime(2026, 5, 5)
@@ -60,7 +61,7 @@ def test_requests_load_what_the_gates_admit_and_nothing_twice(spark, archive, tm
         (2, "traces", 1, 2, 2, 4, 4), (3, "blocks", 4, 4, 1, 1, 1), (4, "logs", None, None, 0, 0, 0)}
 
     def stored(table, *columns):
-        return [tuple(r) for r in spark.read.parquet(f"{warehouse}/era_one/{table}").where("block_number = 2").orderBy("id").select(*columns).collect()]
+        return [tuple(r) for r in spark.read.parquet(sink.table_path(warehouse, "era_one", table)).where("block_number = 2").orderBy("id").select(*columns).collect()]
 
     time, day = datetime.fromtimestamp(START + 2), date.fromtimestamp(START)
     assert stored("blocks", "block_time", "block_date", "block_hash", "parent_hash", "gas_used", "difficulty", "l1_batch_number") == [
