@@ -11,6 +11,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import types as T
 
 from ledgerlake.plans import checks, loads, metrics, reports, tables
 from ledgerlake.sinks import tables as sink
@@ -213,6 +214,20 @@ CASES = [
         *[("logs", 1, h, f"log_1_{h}_{i}") for h, i in (("t1", 0), ("t1", 1), ("t2", 1))],
         *[("traces", c, h, f"trace_{c}_{h}_{k}") for c, h, k in ((1, "t1", "call"), (1, "t1", "call_0"), (1, "t1", "staticcall_1"), (1, "t1", "call_1_0"),
                                                                  (1, "t4", "create"), (1, "t5", "call"), (324, "t6", "call"))]]),
+    (loads.sized_insert_batches, "chain_id table_name insert_id batch_no", [
+        *[(c, "blocks", f"block-{n}", 0) for c, n, _ in STORED], *[(c, "transactions", f"tx-{n}-{h}", 0) for c, n, h in SENT],
+        *[(1, "logs", f"log-10-{h}-0-{i}", 0) for h, i in (("t1", 0), ("t1", 1), ("t2", 1))],
+        *[(1, "traces", f"trace-{i}", 0) for i in ("10-t1-", "10-t1-0", "10-t1-1", "10-t1-1-0", "13-t4-", "14-t5-")], (324, "traces", "trace-5-t6-", 0)]),
+    (loads.create_chain_tables, "", [("main_one", "blocks", "ethereum", 24, True), ("main_one", "logs", "ethereum", 12, True)]),
+    (checks.trace_fetch_outcomes, "", [(1, 10, "t1", "tree", 1), (1, 10, "t2", "oversized", 1), (1, 13, "t4", "tree", 1), (1, 14, "t5", "tree", 1),
+                                       (324, 5, "t6", "tree", 1)]),
+    (checks.decode_receipts, "chain_id block_number pos tx_hash status gas_used effective_gas_price contract_address", [
+        (1, 10, 0, "t1", True, 21, 10, None), (1, 10, 1, "t2", True, 10, 10, None), (1, 10, 2, "t3", True, 30, 8, None), (1, 13, 0, "t4", True, 40, 9, "0xnew"),
+        (1, 14, 0, "t5", False, 50, 6, None), (324, 5, 0, "t6", True, 5, 2, None), (324, 6, 0, "t7", True, 5, 2, None), (324, 6, 1, "t8", True, 5, 2, None)]),
+    (checks.explode_transactions, "chain_id block_number pos tx_hash tx_type value gas_price max_fee_per_gas supported", [
+        (1, 10, 0, "t1", 0, "5", 10, None, True), (1, 10, 1, "t2", 1, "0", 10, None, True), (1, 10, 2, "t3", 3, str(BIG), None, 20, True),
+        (1, 13, 0, "t4", 4, "1", None, 20, True), (1, 14, 0, "t5", 2, "9", None, 20, True), (324, 5, 0, "t6", 113, "0", 2, None, True),
+        (324, 6, 0, "t7", 2, "3", None, 2, True), (324, 6, 1, "t8", 254, "3", 2, None, False)]),
     (metrics.metrics_progress, "", [(1, 3, 13, 0.3, 12, 0)]),
     (metrics.metrics_throughput, "", [(1, at(0), 2, 2 / 60), (1, at(60), 1, 1 / 60)]),
     (metrics.rpc_latency_histogram, "", histogram(1, "get", ["0.025", "0.05", "0.075", "0.1", "0.15", "0.2", "0.3", "0.5", "1", "5", "10"],
@@ -239,3 +254,12 @@ def test_manifest_counts_the_rows_that_were_written(spark, data_root, tmp_path):
     written = {r.dataset: r.rows for r in loads.fan_out_write(spark, f"{data_root}/sf0.01", warehouse=str(tmp_path)).collect()}
     recorded = spark.read.parquet(f"{tmp_path}/{sink.MANIFEST}").groupBy("dataset").sum("rows").collect()
     assert dict(recorded) == written == {d: spark.read.parquet(f"{tmp_path}/{d}").count() for d in tables.DATASETS}
+
+
+def test_rows_that_do_not_fit_their_table_are_named(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, "5", "7", "x"), ("b", 1, str(2**63), "7", "x"), ("c", 1, "5", str(10**38), "x"), ("d", None, "5", "7", "x"), ("e", 1, "5", None, "x")],
+        "id string, chain_id long, gas_used string, gas_price string, unknown string")
+    valid, verdicts = loads.conform(rows, "transactions", T.StructType.fromDDL("chain_id long, id string, gas_used long, gas_price decimal(38,0)"))
+    assert valid.columns == ["chain_id", "id", "gas_used", "gas_price"] and sorted(map(plain, valid.collect())) == [(1, "a", 5, 7), (1, "e", 5, None)]
+    assert {r.id: r.reason for r in verdicts.collect()} == {"a": None, "b": "gas_used", "c": "gas_price", "d": "chain_id", "e": None}
