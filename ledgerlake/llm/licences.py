@@ -1,8 +1,10 @@
 """Finds licence notices in texts by the places of their rarest words. Everything is a column expression.
 
-Each notice is known by a few words in their order. Its words that are rarest in
-the corpus at hand are its anchors. Where anchors stand in a text as far apart
-as in the notice, the notice may begin; it counts if its key phrase is there.
+Each text is looked up by the licence words that it holds, those first that are
+rarest in the corpus at hand. The rarest one of a notice's key phrase is the
+notice's anchor in this text: each of its places says where the notice may
+begin, and the notice counts if its key phrase is there. A key phrase cannot
+stand where its anchor doesn't, so the corpus decides on the work, not on labels.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from ledgerlake.llm.frames import keyed_texts, let
 
 #: Phrases that name a licence by themselves, wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Label, wording of the notice, and the key phrase in it without which it doesn't count.
+#: Label, wording of the notice, and the key phrase in it, which names the licence also where the rest is worded otherwise.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     ("mit", "released under the mit license", "mit license"),
@@ -26,9 +28,10 @@ NOTICES = [
     ("gpl", "licensed under the gnu general public license version", "general public license"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc0", "dedicated to the public domain under cc0 1 0 universal", "public domain"),
+    ("cc0", "dedicated to the public domain under cc0 1 0 universal", "cc0"),
 ]
-ANCHORS = 2
+#: The last word of each phrase, by which it is looked up.
+LEADS = sorted({p.split()[-1] for p in PHRASES})
 
 
 def licence_words(text: Column) -> Column:
@@ -41,8 +44,8 @@ def _strings(values) -> Column:
 
 
 def document_counts(texts: DataFrame) -> dict[str, int]:
-    """In how many texts each word of the notices stands; at most one entry for each such word."""
-    known = sorted({w for _, wording, _ in NOTICES for w in wording.split()})
+    """In how many texts each word stands by which phrases and notices are looked up; at most one entry for each such word."""
+    known = sorted({w for _, _, key in NOTICES for w in key.split()}.union(LEADS))
     found = texts.select(F.explode(F.array_intersect(_strings(known), licence_words(F.col("text")))).alias("word"))
     return dict.fromkeys(known, 0) | {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
@@ -52,36 +55,36 @@ def _stands(words: Column, start: Column, phrase: list[str]) -> Column:
     return reduce(Column.__and__, (F.coalesce(F.get(words, start + k) == w, F.lit(False)) for k, w in enumerate(phrase)))
 
 
-def _starts(hits: Column, word: str, place: int) -> Column:
-    """Where a text must begin that has ``word`` at ``place``, for each hit of the word."""
+def _starts(hits: Column, word: str | Column, place: int | Column) -> Column:
+    """Where a phrase must begin that has ``word`` at ``place``, for each hit of the word."""
     return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["at"] - place)
 
 
+def _anchor(held: Column, key: list[str]) -> Column:
+    """The rarest word of a key phrase, given a text's licence words by rarity; null if the text lacks a word of the phrase."""
+    own = F.array_intersect(held, _strings(key))
+    return F.when(F.size(own) == len(set(key)), F.get(own, F.lit(0)))
+
+
 def _scan(words: Column, counts: dict[str, int]) -> Column:
     """All phrases and notices in a text: a struct of their places, labels and score."""
-    notices = []
-    for label, wording, key in NOTICES:
-        wording, key = wording.split(), key.split()
-        rarest = sorted(range(len(wording)), key=lambda i: (counts[wording[i]], i))
-        anchors = [i for i in rarest if wording.count(wording[i]) == 1][:ANCHORS]
-        at = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
-        notices.append((label, wording, key, at, anchors))
-    leads = {p.split()[-1] for p in PHRASES}
-    rare = leads | {wording[i] for _, wording, _, _, anchors in notices for i in anchors}
+    notices = [(label, wording.split(), key.split()) for label, wording, key in NOTICES]
+    rarest_first = sorted(counts, key=lambda w: (counts[w], w))
 
     def phrase_places(hits: Column, phrase: list[str], label: str) -> Column:
         starts = F.filter(_starts(hits, phrase[-1], len(phrase) - 1), lambda s: (s >= 0) & _stands(words, s, phrase))
         return F.transform(starts, lambda s: F.struct(s.alias("at"), F.lit(label).alias("label")))
 
-    def notice_matches(hits: Column, label: str, wording: list[str], key: list[str], at: int, anchors: list[int]) -> Column:
-        starts = reduce(F.array_intersect, (_starts(hits, wording[i], i) for i in anchors))
-        sure = F.filter(starts, lambda s: (s + at >= 0) & _stands(words, F.greatest(s + at, F.lit(0)), key))
+    def notice_matches(hits: Column, anchor: Column, label: str, wording: list[str], key: list[str]) -> Column:
+        at = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
+        starts = _starts(hits, anchor, F.array_position(_strings(key), anchor).cast("int") - 1)
+        sure = F.filter(starts, lambda s: (s >= 0) & _stands(words, s, key))
         return F.transform(sure, lambda s: F.struct(F.lit(label).alias("label"), (reduce(Column.__add__, (
-            F.coalesce((F.get(words, s + k) == w).cast("int"), F.lit(0)) for k, w in enumerate(wording))) / len(wording)).alias("share")))
+            F.coalesce((F.get(words, s + (k - at)) == w).cast("int"), F.lit(0)) for k, w in enumerate(wording))) / len(wording)).alias("share")))
 
-    def found(hits: Column) -> Column:
+    def found(hits: Column, anchors: Column) -> Column:
         places = [phrase_places(hits, p.split(), label) for p, label in PHRASES.items()]
-        matched = [notice_matches(hits, *notice) for notice in notices]
+        matched = [notice_matches(hits, F.get(anchors, F.lit(i)), *notice) for i, notice in enumerate(notices)]
         return let(F.concat(*places), lambda base: let(F.concat(*matched), lambda more: F.struct(
             F.size(base).cast("long").alias("n_base"),
             F.array_min(base["at"]).cast("long").alias("first_word"), F.array_max(base["at"]).cast("long").alias("last_word"),
@@ -89,10 +92,15 @@ def _scan(words: Column, counts: dict[str, int]) -> Column:
             F.array_sort(F.array_union(base["label"], more["label"])).alias("labels"),
             F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce(F.array_max(more["share"]), F.lit(0.0))).alias("score"))))
 
-    hits = F.when(F.arrays_overlap(words, _strings(sorted(rare))), F.filter(
-        F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: h["word"].isin(*sorted(rare)))
-    ).otherwise(F.array().cast("array<struct<word:string,at:int>>"))
-    return let(hits, found)
+    def looked_up(held: Column, anchors: Column) -> Column:
+        sought = F.array_union(F.array_compact(anchors), F.array_intersect(held, _strings(LEADS)))
+        return let(sought, lambda sought: F.when(F.size(sought) > 0, F.filter(
+            F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: F.array_contains(sought, h["word"]))
+        ).otherwise(F.array().cast("array<struct<word:string,at:int>>")))
+
+    return let(F.array_intersect(_strings(rarest_first), words), lambda held: let(
+        F.array(*(_anchor(held, key) for _, _, key in notices)), lambda anchors: let(
+            looked_up(held, anchors), lambda hits: found(hits, anchors))))
 
 
 def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -126,6 +126,18 @@ def test_licences(docs):
     assert all(r.n_base == 0 and r.first_word is None and r.labels == [] and r.score == 0 for k, r in found.items() if k != max(TEXTS))
 
 
+def test_licence_labels_do_not_depend_on_other_texts(spark):
+    # Made-up notices, worded otherwise than the known ones.
+    texts = {"Distributed under the MIT License": ["mit"], "MIT License": ["mit"], "the mit, a license; MIT license": ["mit"], "license MIT": [],
+             "Apache License 2.0": ["apache-2.0"], "CC0": ["cc0"], "in the public domain": [], "Under CC BY-SA 4.0": ["cc-by", "cc-by-sa"]}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = spark.createDataFrame([(9, "released license mit apache")] * 20, "doc_id long, text string")
+    for corpus in (rows, rows.union(more)):
+        found = {r.id: r for r in licences.scan_licences(corpus).where("id < 9").collect()}
+        assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+        assert (found[0].score, found[1].score, found[4].score) == (0.8, 0.4, 0.25)
+
+
 def test_encoding_equals_the_tokenizer(docs, tokenizer):
     ids = {k: tokenizer.encode(t, add_special_tokens=False).ids for k, t in TEXTS.items()}
     found = {r.id: (bytes(r.ids), r.decoded) for r in encode_and_decode(docs, tokenizer_path("word_bpe_49k.json"), part_chars=150).collect()}
