@@ -36,6 +36,8 @@ ASIDE_WORDS = set("ad ads advert advertisement adverts alert banner breadcrumb b
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "main", "story", "entry", "post"}
 READER_WORDS = {"comment", "comments", "replies"}
+#: An <article> in one of these is not the page's own.
+OTHERS_WORDS = READER_WORDS | {"disqus", "promo", "promoted", "related", "respond", "sponsor", "sponsored"}
 #: Beside one of these, a word says how the page is laid out, not what the element is ("with-sidebar").
 LAYOUT_WORDS = {"has", "with", "without", "no", "open", "closed"}
 
@@ -47,22 +49,33 @@ LETTERS = re.compile(r"[a-z]+")
 
 
 class Element:
-    """An open element, and what it and those around it say about text inside: 1 article, -1 boilerplate, 0 neither."""
+    """An open element, and what it and those around it say about text inside.
 
-    __slots__ = ("tag", "parent", "leaning", "firm", "link")
+    ``leaning`` is 1 for article, -1 for boilerplate, 0 for neither. It is
+    ``weak`` if a mere word in a name speaks for boilerplate, and ``firm`` if only
+    a <main> inside can change it. ``within`` tells of an article around.
+    """
+
+    __slots__ = ("tag", "parent", "leaning", "weak", "firm", "within", "link")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
-        self.leaning, self.firm = (parent.leaning, parent.firm) if parent else (0, False)
+        self.leaning, self.weak, self.firm, self.within = (parent.leaning, parent.weak, parent.firm, parent.within) if parent else (0, False, False, False)
         self.link = tag == "a" or bool(parent and parent.link)
-        if self.firm or tag in ("html", "body"):
+        if self.firm and tag != "main" or tag in ("html", "body"):
             return
         words = {w for found in NAMES.findall(attributes) for w in LETTERS.findall("".join(found).lower())} if "=" in attributes else set()
         aside = not words.isdisjoint(ASIDE_WORDS) and words.isdisjoint(LAYOUT_WORDS)
-        if tag in ASIDE_TAGS or aside and (tag not in ARTICLE_TAGS or not words.isdisjoint(READER_WORDS)):
-            self.leaning, self.firm = -1, True
-        elif tag in ARTICLE_TAGS or words & ARTICLE_WORDS and tag not in INLINE:
-            self.leaning = 1
+        if tag in ASIDE_TAGS or aside and not words.isdisjoint(READER_WORDS):
+            self.leaning, self.weak, self.firm = -1, False, True
+        elif tag in ARTICLE_TAGS:
+            self.leaning, self.weak, self.firm, self.within = 1, self.weak and tag != "main", False, True
+        elif aside:
+            self.leaning, self.weak, self.firm = -1, True, not words.isdisjoint(OTHERS_WORDS)
+        elif self.weak and self.leaning < 0:
+            return
+        elif words & ARTICLE_WORDS and tag not in INLINE:
+            self.leaning, self.within = 1, True
         elif tag == "form" or self.leaning < 1 and (tag == "header" or words & {"header", "masthead"}):
             self.leaning = -1  # an article inside still counts, since forms may wrap whole pages
 
@@ -124,10 +137,12 @@ def main_text(html: str) -> str:
     marked = any(holder.leaning > 0 for _, _, holder in found)
     ties, edges, last_in = [], [], {}
     for i, (text, linked, holder) in enumerate(found):
-        tie = 24 * holder.leaning
-        if not holder.leaning:
+        tie = (8 if holder.weak else 24) * holder.leaning
+        if holder.weak and marked and not holder.within:
+            tie -= 16  # no better than what nothing speaks against
+        elif not holder.leaning:
             tie = -16 if marked else 4  # without an article element, what nothing speaks against belongs to it
-        tie += min(len(text), 400) // 50 - 12 * linked // len(text) // (2 if holder.leaning > 0 else 1)
+        tie += min(len(text), 400) // 50 - 12 * linked // len(text) // (2 if holder.leaning > 0 and not holder.weak else 1)
         ties.append(tie)
         if i:
             before = found[i - 1][2]

@@ -32,6 +32,19 @@ def test_article_text(spark):
     assert extract_articles(rows.limit(0)).count() == 0
 
 
+def test_names_do_not_hide_articles():
+    # Made-up pages whose class names hold words that also stand for boilerplate.
+    line = "This sentence belongs to the article. " * 12
+    body, kept = f"<h1>Title</h1><p>{line}</p><p>Short end.</p>", f"Title\n{line.strip()}\nShort end."
+    for tag in ("main", "article"):
+        assert main_text(f'<nav>Home</nav><div class="content-sidebar-wrap"><{tag}>{body}</{tag}><div class="sidebar">Popular</div></div>') == kept
+    assert main_text(f'<article><h1>Title</h1><div class="notice-text"><p>{line}</p></div><p>Short end.</p></article>') == kept
+    for aside in ('<div class="share"><p>Share this</p></div>', f'<div class="comments"><article><p>{line}</p></article></div>',
+                  '<div class="related"><article><p>Another page</p></article></div>', f'<aside><article><p>{line}</p></article></aside>'):
+        assert main_text(f"<main>{body}{aside}</main>") == kept
+        assert main_text(f"<main>{body}</main>{aside}") == kept
+
+
 def test_cut_is_minimal():
     rnd = random.Random(3)
     for _ in range(500):
