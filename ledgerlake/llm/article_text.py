@@ -19,11 +19,18 @@ from ledgerlake.llm.cuts import source_side
 from ledgerlake.llm.frames import field
 from ledgerlake.session import ship_package
 
-#: Elements whose whole content is never text of the page.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|title|textarea|select|button"
-#: Elements inside a line of text.
+#: Elements whose content is never text of the page. Without an end tag, these go on to the end of the page, as in browsers;
+UNPARSED = set("script style noscript template iframe title textarea".split())
+#: these are passed over, and what follows counts;
+SILENT = UNPARSED | set("svg object canvas audio video select button annotation annotation-xml".split())
+#: and these are empty if they end in "/>". Annotations repeat a formula in another notation, which browsers don't show.
+MAY_BE_EMPTY = {"svg", "annotation", "annotation-xml"}
+END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in SILENT}
+#: Elements inside a line of text, those of formulas among them.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr".split())
+             "span strike strong sub sup time tt u var wbr "
+             "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+             "mspace msqrt mstyle msub msubsup msup mtable mtext mtr munder munderover none".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A new one of these ends an open one.
 CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -42,7 +49,7 @@ OTHERS_WORDS = READER_WORDS | {"disqus", "promo", "promoted", "related", "respon
 LAYOUT_WORDS = {"has", "with", "without", "no", "open", "closed"}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 LETTERS = re.compile(r"[a-z]+")
@@ -98,16 +105,27 @@ def blocks(html: str) -> list[tuple[str, int, Element]]:
             parts.append(unescape(raw))
             linked += len(raw) if here.link else 0
 
-    at = 0
-    for token in TOKEN.finditer(html):
+    at, unended = 0, set()
+    while token := TOKEN.search(html, at):
         text(html[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
-        if tag == "br" or tag == "img":
+        if tag in ("br", "img", "mtd"):
             parts.append(" ")
             continue
+        if tag in SILENT and not token["close"]:
+            empty = token["more"].endswith("/")
+            if empty and tag in MAY_BE_EMPTY:
+                continue
+            if tag not in unended and (stop := END_TAGS[tag].search(html, at)):
+                at = stop.end()
+            elif tag in UNPARSED and not empty:
+                at = len(html)
+            else:
+                unended.add(tag)
+            continue
         if tag not in INLINE:
             end()
         if token["close"]:

@@ -45,6 +45,13 @@ def test_names_do_not_hide_articles():
         assert main_text(f"<main>{body}</main>{aside}") == kept
 
 
+def test_no_tag_swallows_the_page():
+    for tag in ('<video-js id="a"></video-js>', '<svg class="icon"/>', "<svg><text>x</text></svg >", "<button>", '<iframe src="a"/>', "<script>'<!--'</script>"):
+        assert main_text(f"<article><p>One {tag}</p><p>Two</p></article>") == "One\nTwo"
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
+    assert main_text(f"<article><p>Let {formula} hold.</p><script>cut") == "Let a=2 hold."
+
+
 def test_cut_is_minimal():
     rnd = random.Random(3)
     for _ in range(500):
