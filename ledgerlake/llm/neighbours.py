@@ -64,6 +64,10 @@ class Block:
             if radius >= 2 * GROWTH or (cosines >= 1 - (REACH * radius) ** 2 / 2).sum() >= k:
                 break
             radius *= GROWTH
+        if len(cosines) < k:  # even the widest windows miss a few of those far off
+            rest = np.flatnonzero(~known)
+            found.append(rest)
+            cosines = np.concatenate([cosines, self.rough[rest] @ unit.astype(np.float32)])
         rows = np.concatenate(found)
         if len(rows) > k:
             rows = rows[cosines >= np.partition(cosines, -k)[-k] - 1e-5]

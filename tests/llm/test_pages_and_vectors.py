@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.article_text import extract_articles, main_text
 from ledgerlake.llm.cuts import source_side
-from ledgerlake.llm.neighbours import nearest
+from ledgerlake.llm.neighbours import LINES, Block, nearest
 from ledgerlake.llm.tree_encoding import cut
 from ledgerlake.llm.token_files import EliasFano
 from ledgerlake.llm.url_rules import RULES, judge_urls
@@ -107,6 +107,14 @@ def test_nearest_vectors(spark):
     assert nearest(few, F.col("vec_id") == 0).count() == 2
 
 
+def test_few_candidates_are_all_found():
+    rng = np.random.default_rng(4)
+    lines = rng.standard_normal((32, LINES))
+    for point in rng.standard_normal((500, 32)):
+        ids, cosines = Block(np.arange(2), np.stack([point, -point]), lines).search(0, point, k=5)
+        assert ids.tolist() == [1] and abs(cosines[0] + 1) < 1e-9
+
+
 def test_boundaries_in_little_space():
     rnd = random.Random(2)
     for values in ([], [0], [-3, -3, 9], [-2**63, 2**63 - 1], sorted(rnd.randrange(10**7) for _ in range(5000))):
