@@ -48,31 +48,25 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words are in a run of ``RUN`` words that the text holds twice or more.
 
-    A run's hash gives a number's upper bits, its place the lower ones. Sorted,
-    equal runs are neighbours; their places, sorted again, say what they cover.
+    Runs are sorted by their hashes, so equal ones are neighbours; their places,
+    sorted again, say what they cover.
     """
     size = F.size(words)
-    shift = F.ceil(F.log2(size + 1)).cast("int")
-
-    def top(key: Column) -> Column:
-        return F.call_function("shiftrightunsigned", key, shift)
 
     def run(i: Column) -> Column:
-        hashed = F.xxhash64(*(F.get(words, i + k) for k in range(RUN)))
-        return F.call_function("shiftleft", hashed, shift).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(RUN))).alias("hash"), i.cast("long").alias("at"))
 
-    def places(keys: Column) -> Column:
-        place = F.call_function("shiftleft", F.lit(1).cast("long"), shift) - 1
-        return F.array_compact(F.transform(keys, lambda k, j: F.when(
-            (top(k) == top(F.get(keys, j - 1))) | (top(k) == top(F.get(keys, j + 1))), k.bitwiseAND(place))))
+    def places(runs: Column) -> Column:
+        return F.array_compact(F.transform(runs, lambda r, j: F.when(
+            (r["hash"] == F.get(runs, j - 1)["hash"]) | (r["hash"] == F.get(runs, j + 1)["hash"]), r["at"])))
 
     def covered(found: Column) -> Column:
         return F.aggregate(F.transform(found, lambda p, j: F.least(F.lit(RUN).cast("long"), F.get(found, j + 1) - p)),
                            F.lit(0).cast("long"), lambda total, n: total + n)
 
-    keys = F.sort_array(F.transform(F.sequence(F.lit(0), size - RUN), run))
+    runs = F.sort_array(F.transform(F.sequence(F.lit(0), size - RUN), run))
     return F.when(size <= RUN, F.lit(0).cast("long")).otherwise(
-        let(keys, lambda k: let(F.sort_array(places(k)), covered)))
+        let(runs, lambda r: let(F.sort_array(places(r)), covered)))
 
 
 def ledger(text: Column) -> Column:

@@ -118,6 +118,13 @@ def test_quality_ledger(docs):
     assert alone["few_words"] == (sum(bool(r.failed & few) for r in rows), sum(r.failed & (few | repeated) == few for r in rows))
 
 
+def test_runs_in_long_texts_are_told_apart(spark):
+    # The hashes of "b c d e" with either number agree in their lower 46 bits.
+    text = "a " * 200_000 + "b c d e 4870879 f b c d e 15766911"
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality_rules.write_ledger(rows).first().n_repeat_words == 200_000
+
+
 def test_licences(docs):
     found = {r.id: r for r in licences.scan_licences(docs).collect()}
     last = found[max(TEXTS)]
