@@ -219,6 +219,8 @@ CASES = [
         *[(1, "logs", f"log-10-{h}-0-{i}", 0) for h, i in (("t1", 0), ("t1", 1), ("t2", 1))],
         *[(1, "traces", f"trace-{i}", 0) for i in ("10-t1-", "10-t1-0", "10-t1-1", "10-t1-1-0", "13-t4-", "14-t5-")], (324, "traces", "trace-5-t6-", 0)]),
     (loads.create_chain_tables, "", [("main_one", "blocks", "ethereum", 24, True), ("main_one", "logs", "ethereum", 12, True)]),
+    (loads.create_chain_tables_all, "", [(1, "main_one", "blocks", "ethereum", 24, True), (1, "main_one", "logs", "ethereum", 12, True),
+                                         (3, "main_one", "logs", "ethereum", 12, False)]),
     (checks.trace_fetch_outcomes, "", [(1, 10, "t1", "tree", 1), (1, 10, "t2", "oversized", 1), (1, 13, "t4", "tree", 1), (1, 14, "t5", "tree", 1),
                                        (324, 5, "t6", "tree", 1)]),
     (checks.decode_receipts, "chain_id block_number pos tx_hash status gas_used effective_gas_price contract_address", [
