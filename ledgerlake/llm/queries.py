@@ -10,9 +10,12 @@ from ledgerlake.llm.article_text import extract_articles
 from ledgerlake.llm.encoding import tokenizer_path
 from ledgerlake.llm.fingerprints import near_duplicates
 from ledgerlake.llm.licences import scan_licences
+from ledgerlake.llm.manifest import prove_rows, row_digest
+from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.repeated_passages import remove_repeats
+from ledgerlake.llm.spelling import group_spellings, letter_runs, small_letters
 from ledgerlake.llm.token_files import read_token_files, write_token_files
 from ledgerlake.llm.tree_encoding import encode_and_decode
 from ledgerlake.session import scratch_folder
@@ -92,3 +95,31 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = encode_and_decode(_table(spark, base_dir, "documents"), tokenizer_path(WORD_LEVEL))
     return encoded.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the dataset's tree, and whether it holds when a fifth of the texts have lost their capitals."""
+    docs = _table(spark, base_dir, "documents")
+
+    def leaf(text):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(small_letters(F.col("text"))))
+    proofs = prove_rows(docs, leaf(F.col("text")), changed)
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 by turns."""
+    return mix_sources(_table(spark, base_dir, "documents"), weights=(1, 2, 3), most=3).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and their more frequent forms, after one in 31 has lost a letter, as typing errors would have it."""
+    runs = letter_runs(_table(spark, base_dir, "documents"))
+    drawn = F.crc32(F.concat(F.col("id").cast("string"), F.lit(":"), F.col("word")))
+    at = (drawn % F.char_length("word")).cast("int")
+    short = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.char_length("word")))
+    return group_spellings(runs.select(F.when(drawn % 31 == 0, short).otherwise(F.col("word")).alias("word")))
