@@ -39,7 +39,8 @@ class Family:
     """A schema family: the chain ids that use it and the extra header columns it adds.
 
     ``extra_block_keys`` lists (payload key, column, kind) with kind ``long``
-    (hex quantity below 2^63) or ``text`` (copied as is). ``tx_types`` are
+    (hex quantity below 2^63), ``text`` (copied as is) or ``texts`` (a list of
+    texts, copied in order). ``tx_types`` are
     transaction types of its own, priced by ``gasPrice``, and ``extra_tx_keys``
     the columns it adds to transactions, with kind ``text``, ``boolean`` or
     ``uint256`` (exact base-10 text of a hex quantity). Existing families
@@ -61,7 +62,7 @@ BUILT_IN_FAMILIES = (
 
 
 # Rollups whose deposits from the base chain are transactions of type 126.
-OP = Family("op", (10, 8453), tx_types=(126,), extra_tx_keys=(
+OP = Family("op", (10, 8453), (("mixHash", "mix_hash", "text"), ("uncles", "uncles", "texts")), tx_types=(126,), extra_tx_keys=(
     ("sourceHash", "source_hash", "text"), ("mint", "mint", "uint256"), ("isSystemTx", "is_system_tx", "boolean")))
 
 

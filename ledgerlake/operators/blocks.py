@@ -96,6 +96,7 @@ def decode_fetches(fetches: DataFrame, *kept: str) -> DataFrame:
         "chain_id", "key_block", "fetched_at", *kept,
         is_object.alias("is_object"),
         F.when(is_object, p).alias("p"),
+        *([] if "payload" in kept else ["payload"]),
     )
     zk = chains.is_zksync(F.col("chain_id"))
     specs = [(name, F.col(f"p.{key}"), "long") for key, name, _ in LONG_FIELDS]
@@ -110,10 +111,13 @@ def decode_fetches(fetches: DataFrame, *kept: str) -> DataFrame:
     cols["total_difficulty_hex"] = F.col("p.totalDifficulty")
     cols["txs"] = F.col("p.transactions")
     cols["header_ok"] = _all(oks)
+    # Keys that have no column of their own, for families that give them one later.
+    cols["other_keys"] = F.when(F.col("is_object"), F.map_filter(
+        F.from_json("payload", "map<string,string>"), lambda key, value: ~key.isin(BLOCK_PAYLOAD.names) & value.isNotNull()))
     cols["body"] = F.when(~F.col("is_object") | F.col("p").isNull(), F.lit(BODY_NULL)) \
         .otherwise(_body_kind(F.col("p.transactions")))
     df = df.withColumns(cols)
-    df = df.drop("p", *[f"{name}_ok" for name, _, _ in specs])
+    df = df.drop("p", *([] if "payload" in kept else ["payload"]), *[f"{name}_ok" for name, _, _ in specs])
     df = hexnum.with_uint256_text(df, [
         (F.col("difficulty_hex"), "difficulty"),
         (F.col("total_difficulty_hex"), "total_difficulty"),
@@ -143,12 +147,12 @@ def _all(conds: list[Column]) -> Column:
 
 
 def block_reject_reason(decoded: DataFrame) -> Column:
-    """First reason a decoded block cannot be stored, or null when it can."""
+    """First reason a decoded block cannot be stored, or null when it can. A header must carry the number that was asked for."""
     return (
         F.when(F.col("body") == BODY_NULL, F.lit("null_payload"))
         .when(F.col("body") == BODY_HASH_ONLY, F.lit("hash_only_body"))
         .when(F.col("body") == BODY_MISSING, F.lit("missing_transactions"))
-        .when(~F.col("quantities_ok") | ~F.col("time_ok"), F.lit("bad_quantity"))
+        .when(~F.col("quantities_ok") | ~F.col("time_ok") | (F.col("block_number") != F.col("key_block")), F.lit("bad_quantity"))
         .when(~F.col("texts_ok"), F.lit("missing_key"))
     )
 
@@ -160,8 +164,25 @@ def with_block_status(decoded: DataFrame) -> DataFrame:
     )
 
 
-def blocks_table(decoded: DataFrame) -> DataFrame:
-    """Rows of the blocks table for every loadable decoded block, in stored column order."""
+def family_columns(blocks: DataFrame, families: tuple[chains.Family, ...]) -> dict[str, Column]:
+    """The header columns that ``families`` add, from the ``other_keys`` of rows with ``chain_id``; null on other chains.
+
+    A key that has a column already gives none again.
+    """
+    out: dict[str, Column] = {}
+    for family in families:
+        ours = F.col("chain_id").isin(*family.chain_ids)
+        for key, column, kind in family.extra_block_keys:
+            if column in BLOCKS_COLUMNS:
+                continue
+            raw = F.try_element_at("other_keys", F.lit(key))
+            value = {"text": lambda: raw, "long": lambda: hexnum.hex_to_long(raw), "texts": lambda: F.from_json(raw, "array<string>")}[kind]()
+            out[column] = F.when(ours, value).otherwise(out[column]) if column in out else F.when(ours, value)
+    return out
+
+
+def blocks_table(decoded: DataFrame, families: tuple[chains.Family, ...] = (), *kept: str) -> DataFrame:
+    """Rows of the blocks table for every loadable decoded block, in stored column order, then the columns that ``families`` add and those ``kept``."""
     ok = with_block_status(decoded).where(F.col("loadable"))
     return ok.select(
         ids.block_id(F.col("chain_id"), F.col("block_hash")).alias("id"),
@@ -171,6 +192,7 @@ def blocks_table(decoded: DataFrame) -> DataFrame:
         *[c for c in BLOCKS_COLUMNS[4:24]],
         "l1_batch_number",
         timefn.utc_timestamp(F.col("l1_batch_timestamp_s")).alias("l1_batch_timestamp"),
+        *(value.alias(name) for name, value in family_columns(ok, families).items()), *kept,
     )
 
 

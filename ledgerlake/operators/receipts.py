@@ -143,10 +143,10 @@ def logs_table_rows(logs: DataFrame) -> DataFrame:
     )
 
 
-def logs_table(raw_receipts: DataFrame) -> DataFrame:
-    """Rows of the logs table over every chosen receipt list, in stored column order."""
+def logs_table(raw_receipts: DataFrame, *kept: str) -> DataFrame:
+    """Rows of the logs table over every chosen receipt list, in stored column order, then the ``kept`` columns of their lists."""
     rows = logs_table_rows(explode_logs(parse_receipt_lists(raw_receipts)))
-    return rows.where(F.col("reject_reason").isNull()).select(*LOGS_COLUMNS)
+    return rows.where(F.col("reject_reason").isNull()).select(*LOGS_COLUMNS, *kept)
 
 
 def log_rejects(raw_receipts: DataFrame) -> DataFrame:

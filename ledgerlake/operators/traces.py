@@ -242,15 +242,16 @@ def body_positions(decoded_blocks: DataFrame) -> DataFrame:
     return rows.groupBy("chain_id", "block_number", "tx_hash").agg(F.min("pos").alias("pos"))
 
 
-def with_block_context(tx_rows: DataFrame, blocks_table: DataFrame, positions: DataFrame) -> DataFrame:
+def with_block_context(tx_rows: DataFrame, blocks_table: DataFrame, positions: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Attach block time, date, hash and transaction position to per-transaction rows.
 
     Misses get the Unix epoch, its date and the zero hash; a hash absent from
     the body gets a null position. All lookups are shuffle joins: no side has a
     size bound, as all grow with the chain. They run on the rows' keys alone, so
     wide rows, which are partitioned by these keys already, move no further.
+    ``keys`` may come from a narrower table that holds those of all rows.
     """
-    keys = tx_rows.select(*TRACE_KEY).distinct()
+    keys = (tx_rows if keys is None else keys).select(*TRACE_KEY).distinct()
     ctx = blocks_table.select("chain_id", "block_number", "block_time", "block_date",
                               F.col("block_hash").alias("_block_hash"))
     found = keys.join(ctx, ["chain_id", "block_number"], "left")
@@ -267,7 +268,7 @@ def with_block_context(tx_rows: DataFrame, blocks_table: DataFrame, positions: D
 def usable_frames(raw_traces: DataFrame, blocks_table: DataFrame, positions: DataFrame,
                   fields: list[str] | None = None) -> DataFrame:
     """Frames that the traces table holds, with their block's context and the named ``fields``."""
-    trees = with_block_context(chosen_trees(raw_traces), blocks_table, positions)
+    trees = with_block_context(chosen_trees(raw_traces), blocks_table, positions, raw_traces)
     return flatten_frames(trees, fields and [*fields, "frame_ok"]).where(F.col("frame_ok"))
 
 
@@ -295,7 +296,7 @@ def trace_rejects(raw_traces: DataFrame) -> DataFrame:
         .otherwise(F.lit("trace_error")).alias("reason"),
     )
     bad = (
-        flatten_frames(chosen.where(F.col("outcome") == OUTCOME_TREE).select(*TRACE_KEY, "payload"))
+        flatten_frames(chosen.where(F.col("outcome") == OUTCOME_TREE).select(*TRACE_KEY, "payload"), ["frame_ok"])
         .where(~F.col("frame_ok"))
         .select(*TRACE_KEY).distinct()
         .select(*TRACE_KEY, F.lit("traces").alias("dataset"), F.lit("bad_quantity").alias("reason"))

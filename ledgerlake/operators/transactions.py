@@ -268,8 +268,8 @@ def typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
 
 
 def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
-                       blocks_table: DataFrame | None = None, families: tuple[chains.Family, ...] = ()) -> DataFrame:
-    """Rows of the transactions table, in stored column order, then the columns that ``families`` add.
+                       blocks_table: DataFrame | None = None, families: tuple[chains.Family, ...] = (), kept: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of the transactions table, in stored column order, then the columns that ``families`` add and those ``kept`` of the blocks.
 
     Block time and date come from the blocks-table row of the receipt's block
     number, else the epoch. That is almost always the block the body came
@@ -287,7 +287,7 @@ def transactions_table(decoded_blocks: DataFrame, raw_receipts: DataFrame,
     return rows.select(
         ids.tx_id(F.col("chain_id"), F.col("tx_hash")).alias("id"), "chain_id",
         timefn.utc_timestamp(secs).alias("block_time"), timefn.utc_date(secs).alias("block_date"),
-        *TRANSACTIONS_COLUMNS[4:], *extra_columns(families),
+        *TRANSACTIONS_COLUMNS[4:], *extra_columns(families), *kept,
     )
 
 

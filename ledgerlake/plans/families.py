@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import chains, hexnum
+from ledgerlake.operators.blocks import family_columns
 from ledgerlake.operators.fetches import BLOCK_KEY, latest_payload
 from ledgerlake.operators.transactions import extra_columns
 from ledgerlake.plans.tables import ChainTables
+from ledgerlake.plans.updates import store_tables
 from ledgerlake.session import scratch_folder
+from ledgerlake.sinks.store import Store
 from ledgerlake.sources.archives import read_table
 
 
@@ -81,3 +84,38 @@ def build_op_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = write_family_transactions(spark, base_dir, chains.OP, f"{scratch_folder(spark, 'op')}/transactions")
     return stored.select("chain_id", "block_number", "block_date", "tx_hash", "tx_type", "status", "from_address", "to_address", "value",
                          "gas_price", "max_fee_per_gas", "gas_used", *extra_columns((chains.OP,)))
+
+
+def widen_table(store: Store, table: str, family: chains.Family) -> None:
+    """Gives a stored blocks table the header columns of ``family``, filled for every stored block.
+
+    The values come from the payload keys that were stored with the blocks, so
+    no fetch is read again. Readers see the table with all the new columns or none.
+    """
+    before = store.version()
+    new = [column for _, column, _ in family.extra_block_keys if column not in before.schemas[table].names]
+    if not new:
+        return
+    rows = store.read(before, table, source=True).drop("file")
+    wide = rows.withColumns({name: value for name, value in family_columns(rows, (family,)).items() if name in new})
+    store.commit(before, store.write(table, wide), {f.file for f in before.of(table)}, {table: wide.drop("fetched_block").schema})
+    store.remove_replaced()
+
+
+def widen_stored_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads half of the OP chains' blocks before their family is known, widens the stored tables, and loads the rest with it."""
+    store = Store(spark, scratch_folder(spark, "families"))
+    tables = {chain: f"chain_{chain}_blocks" for chain in chains.OP.chain_ids}
+    fetched = read_table(spark, base_dir, "raw_blocks").select("chain_id", "block_number").distinct()
+
+    def load(rows: DataFrame, half: int) -> None:
+        blocks = {table: rows.where((F.col("chain_id") == chain) & (F.col("block_number") % 2 == half)) for chain, table in tables.items()}
+        store_tables(store, blocks, fetched.where(F.col("block_number") % 2 == half))
+
+    load(ChainTables(spark, base_dir).sourced("blocks"), 0)
+    for table in tables.values():
+        widen_table(store, table, chains.OP)
+    load(ChainTables(spark, base_dir, families=(chains.OP,)).sourced("blocks"), 1)
+    version = store.version()
+    stored = [store.read(version, table).select("chain_id", "block_number", "block_date", "block_hash", "mix_hash", "uncles") for table in tables.values()]
+    return stored[0].unionByName(stored[1])

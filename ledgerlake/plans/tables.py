@@ -12,6 +12,7 @@ rejected units in ``rejects``; ``strict`` fails on the first reject.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ledgerlake.operators import receipts as receipts_op
 from ledgerlake.operators import traces as traces_op
 from ledgerlake.operators import transactions as tx_op
 from ledgerlake.sources.archives import Archive
+from ledgerlake.sources.landed import LandedFiles
 
 # Reasons a unit is rejected, in the order a unit with several faults reports them.
 REJECT_REASONS = [
@@ -44,12 +46,15 @@ class ChainTables:
 
     def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
                  start: int | None = None, end: int | None = None, cache_raw: bool = False,
-                 blocks: DataFrame | None = None, families: tuple[chains.Family, ...] = ()):
+                 blocks: DataFrame | None = None, families: tuple[chains.Family, ...] = (), until: datetime | None = None,
+                 landed: LandedFiles | None = None, other_blocks: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.families = families
         self.archive = Archive(spark, base_dir, chain_id=chain_id, start=start, end=end, cache=cache_raw,
-                               blocks=blocks)
+                               blocks=blocks, until=until, landed=landed)
+        #: Rows of the blocks table outside this archive's selection, which receipts inside it may name.
+        self.other_blocks = other_blocks
 
     @cached_property
     def decoded_blocks(self) -> DataFrame:
@@ -57,11 +62,17 @@ class ChainTables:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return blocks_op.blocks_table(self.decoded_blocks)
+        return blocks_op.blocks_table(self.decoded_blocks, self.families)
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return tx_op.transactions_table(self.decoded_blocks, self.archive.raw_receipts, self.blocks, self.families)
+        return self._transactions()
+
+    def _transactions(self, *kept: str) -> DataFrame:
+        blocks = self.blocks.select("chain_id", "block_number", "block_time")
+        if self.other_blocks is not None:
+            blocks = blocks.unionByName(self.other_blocks.select(*blocks.columns))
+        return tx_op.transactions_table(self.decoded_blocks, self.archive.raw_receipts, blocks, self.families, kept)
 
     @cached_property
     def receipt_lists(self) -> DataFrame:
@@ -84,6 +95,20 @@ class ChainTables:
             raise ValueError(f"unknown dataset {name!r}")
         return getattr(self, name)
 
+    def sourced(self, name: str) -> DataFrame:
+        """A table with ``fetched_block``, the block that each row's fetch was asked for. Receipts and logs may name another.
+
+        Blocks also bring the ``other_keys`` of their payloads.
+        """
+        if name == "blocks":
+            rows = blocks_op.blocks_table(self.decoded_blocks, self.families, "other_keys")
+            return rows.withColumn("fetched_block", F.col("block_number"))
+        if name == "transactions":
+            return self._transactions("key_block").withColumnRenamed("key_block", "fetched_block")
+        if name == "logs":
+            return receipts_op.logs_table(self.archive.raw_receipts, "key_block").withColumnRenamed("key_block", "fetched_block")
+        return self.table(name).withColumn("fetched_block", F.col("block_number"))
+
     def rejects_of(self, dataset: str) -> DataFrame:
         """Rejected units of one dataset, one row per unit with its first reason."""
         raw = self.archive

@@ -10,6 +10,7 @@ range filters (``chain_id``, ``block_number``) into the scan.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -99,15 +100,19 @@ class Archive:
 
     An optional chain and inclusive block range become filters on the scan,
     which Parquet pushes down to row groups; an optional ``blocks`` table of
-    (chain_id, block_number) keeps only those blocks (a semi join). With ``cache`` each raw table is
+    (chain_id, block_number) keeps only those blocks (a semi join), and with an
+    index of the ``landed`` files only files that can hold them are opened.
+    ``until`` leaves out fetches from that time on. With ``cache`` each raw table is
     read once and kept (memory, spilling to disk) for every build that uses it;
     a lost cached block is recomputed from the files.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, chain_id: int | None = None,
                  start: int | None = None, end: int | None = None, cache: bool = False,
-                 blocks: DataFrame | None = None):
+                 blocks: DataFrame | None = None, until: datetime | None = None, landed=None):
         self.blocks = blocks
+        self.until = until
+        self.landed = landed
         self.spark = spark
         self.base_dir = base_dir
         self.chain_id = chain_id
@@ -120,8 +125,15 @@ class Archive:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._read:
-            df = read_table(self.spark, self.base_dir, name)
+            if name in RAW_TABLES and self.landed is not None and self.blocks is not None:
+                paths = self.landed.paths(name, self.blocks)
+                reader = self.spark.read.schema(SCHEMAS[name])
+                df = reader.parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMAS[name])
+            else:
+                df = read_table(self.spark, self.base_dir, name)
             if name in RAW_TABLES:
+                if self.until is not None:
+                    df = df.where(F.col("fetched_at") < F.lit(self.until))
                 if self.chain_id is not None:
                     df = df.where(F.col("chain_id") == F.lit(self.chain_id))
                 if self.start is not None:
