@@ -1,32 +1,28 @@
 """A stored rollup of transactions per day that late fetches keep revising.
 
-Each update takes one day's fetches. Only the blocks they name are decoded
-again; every block leaves one narrow row with its date and its transactions'
-figures, from which the days are summed. Days whose figures change get a new
-version in the rollup, the others are not written. Each update writes its own
-partition, so one that is repeated after a failure replaces itself.
+Each update takes one day's fetches. Only the blocks that they name are decoded
+again, and each leaves one short row with its day and figures in a stored table.
+Only days whose rows there changed are summed again. Days whose figures change
+get a new version in the rollup, the others are not written. Each update writes
+its own partition, so one that is repeated after a failure replaces itself.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import timefn
-from ledgerlake.operators import blocks as blocks_op
-from ledgerlake.operators import transactions as tx_op
+from ledgerlake.plans.tables import ChainTables
+from ledgerlake.plans.updates import fetch_days, fetched_on, update_tables
 from ledgerlake.session import scratch_folder
-from ledgerlake.sinks.tables import stage
-from ledgerlake.sources.archives import read_table
+from ledgerlake.sinks.store import Store
+from ledgerlake.sources.landed import LandedFiles
 from ledgerlake.streaming.snapshots import earlier, partition
 
-BLOCK = ["chain_id", "key_block"]
 DAY = ["chain_id", "block_date"]
-# ``parts`` holds the figures by the block number that receipts name, nearly always the block's own.
-BLOCKS_DDL = ("chain_id bigint, key_block bigint, header_number bigint, own_date date, "
-              "parts array<struct<named: bigint, transactions: bigint, gas_used: bigint>>")
+FEEDS = ("raw_blocks", "raw_receipts")
 ROLLUP_DDL = ("chain_id bigint, block_date date, transactions bigint, gas_used bigint, "
               "first_loaded date, last_revised date, revisions bigint")
 
@@ -38,44 +34,30 @@ def newest(versions: DataFrame, key: list[str]) -> DataFrame:
     return last.select(*key, "v.*")
 
 
-def block_figures(blocks: DataFrame, receipts: DataFrame, touched: DataFrame) -> DataFrame:
-    """One row per ``touched`` block with its date and figures; blocks that cannot be stored have none."""
-    ours = touched.select("chain_id", "block_number")
-    decoded = blocks_op.decode_blocks(blocks.join(ours, ["chain_id", "block_number"], "left_semi"))
-    headers = blocks_op.with_block_status(decoded).where("loadable").select(
-        *BLOCK, F.col("block_number").alias("header_number"), timefn.utc_date(F.col("time_s")).alias("own_date"))
-    pairs = tx_op.typed_pairs(decoded, receipts.join(ours, ["chain_id", "block_number"], "left_semi")).where("reject_reason is null")
-    sums = pairs.groupBy(*BLOCK, F.col("block_number").alias("named")).agg(
+def block_figures(t: ChainTables, table: str) -> DataFrame:
+    """What the rollup keeps of a table: the time of each block, and the sums of each block's transactions."""
+    rows = t.sourced(table)
+    if table == "blocks":
+        return rows.select("chain_id", "block_number", "block_time", "block_date", "fetched_block")
+    return rows.groupBy("chain_id", "block_number", "block_date", "fetched_block").agg(
         F.count("*").alias("transactions"), F.sum("gas_used").alias("gas_used"))
-    parts = sums.groupBy(*BLOCK).agg(F.collect_list(F.struct("named", "transactions", "gas_used")).alias("parts"))
-    keys = ours.withColumnRenamed("block_number", "key_block")
-    return keys.join(headers, BLOCK, "left").join(parts, BLOCK, "left")
-
-
-def day_figures(blocks: DataFrame) -> DataFrame:
-    """Transactions and gas per chain and day; a transaction belongs to the day of the block that its receipt names, else to 1970-01-01."""
-    parts = blocks.select(*BLOCK, "own_date", F.inline("parts"))
-    own = F.coalesce(F.col("named") == F.col("key_block"), F.lit(False))
-    dates = blocks.where("header_number is not null").groupBy("chain_id", F.col("header_number").alias("named")).agg(
-        F.max("own_date").alias("named_date"))
-    elsewhere = parts.where(~own).join(dates, ["chain_id", "named"], "left").withColumn("own_date", F.col("named_date"))
-    dated = parts.where(own).unionByName(elsewhere.select(*parts.columns))
-    day = F.coalesce("own_date", F.lit(date(1970, 1, 1))).alias("block_date")
-    return dated.groupBy("chain_id", day).agg(F.sum("transactions").alias("transactions"), F.sum("gas_used").alias("gas_used"))
-
-
-def update_rollup(spark: SparkSession, base_dir: str, root: str, day: date) -> None:
-    """Bring the rollup below ``root`` up to the end of ``day``; days are taken in order."""
-    number = (day - date(1970, 1, 1)).days
-    until = F.lit(day + timedelta(days=1)).cast("timestamp")
-    blocks, receipts = (read_table(spark, base_dir, name).where(F.col("fetched_at") < until) for name in ("raw_blocks", "raw_receipts"))
-    arrived = blocks.select("chain_id", "block_number", "fetched_at").unionByName(receipts.select("chain_id", "block_number", "fetched_at"))
-    touched = stage(arrived.where(F.col("fetched_at") >= F.lit(day).cast("timestamp")).select("chain_id", "block_number").distinct())
-    block_figures(blocks, receipts, touched).write.mode("overwrite").parquet(partition(f"{root}/blocks", number))
-
-    figures = day_figures(newest(earlier(spark, f"{root}/blocks", number + 1, BLOCKS_DDL), BLOCK))
+
+
+def update_rollup(store: Store, base_dir: str, root: str, day: date, landed: LandedFiles | None = None) -> None:
+    """Bring the rollup below ``root`` up to the end of ``day``; days are taken in order. ``store`` keeps the blocks' figures."""
+    spark, number = store.spark, (day - date(1970, 1, 1)).days
+    before = {f.file for f in store.version().files}
+    update_tables(store, base_dir, fetched_on(spark, base_dir, day, FEEDS), ("blocks", "transactions"), landed=landed, build=block_figures,
+                  until=datetime.combine(day + timedelta(days=1), datetime.min.time()))
+    after = store.version()
+    files = after.of("transactions")
+    # Files are never altered, so a day changed only if it has other files than before. Those it lost are in the rollup.
+    same = {f.block_date for f in files} - {f.block_date for f in files if f.file not in before}
     stored = read_rollup(spark, root, number)
-    both = stored.withColumnsRenamed({"transactions": "old_transactions", "gas_used": "old_gas"}).join(figures, DAY, "full")
+    touched = ~F.coalesce(F.col("block_date").isin(*same), F.lit(False))
+    figures = store.read(after, "transactions", {f.file for f in files if f.block_date not in same}).groupBy(*DAY).agg(
+        F.sum("transactions").alias("transactions"), F.sum("gas_used").alias("gas_used"))
+    both = stored.where(touched).withColumnsRenamed({"transactions": "old_transactions", "gas_used": "old_gas"}).join(figures, DAY, "full")
     now = {c: F.coalesce(c, F.lit(0)) for c in ("transactions", "gas_used")}
     changed = both.where((now["transactions"] != F.coalesce("old_transactions", F.lit(0))) | (now["gas_used"] != F.coalesce("old_gas", F.lit(0))))
     changed.select(
@@ -92,8 +74,9 @@ def read_rollup(spark: SparkSession, root: str, before: int = 2**62) -> DataFram
 def revise_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions and gas per chain and day after one update per day of fetches, with each day's revisions."""
     root = scratch_folder(spark, "daily-rollup")
-    fetched = (read_table(spark, base_dir, name).select(F.to_date("fetched_at").alias("day")) for name in ("raw_blocks", "raw_receipts"))
-    first, second = fetched
-    for row in first.union(second).distinct().orderBy("day").collect():
-        update_rollup(spark, base_dir, root, row["day"])
+    store, landed = Store(spark, f"{root}/figures"), LandedFiles(spark, base_dir, f"{root}/landed")
+    landed.refresh()
+    for day in fetch_days(spark, base_dir, FEEDS):
+        update_rollup(store, base_dir, root, day, landed)
+        store.remove_replaced()
     return read_rollup(spark, root).where("transactions > 0")

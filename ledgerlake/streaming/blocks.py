@@ -1,10 +1,8 @@
 """Streams of raw block fetches: replay deduplication and the ZKsync L1 holdback.
 
-Both run as ``foreachBatch`` jobs over the raw block stream, keeping their
-state in Parquet folders under the session's shared folder, one partition
-per micro-batch (``batch_id=N``). A batch replayed after a failure overwrites
-its own partition and reads only earlier ones, so replays change nothing and
-the stream's checkpoint decides what is done.
+Both run as ``foreachBatch`` jobs over the raw block stream and keep their
+state in tables under the session's shared folder. Replayed batches change
+nothing there, so the stream's checkpoint decides what is done.
 """
 
 from __future__ import annotations
@@ -15,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import chains, hexnum
+from ledgerlake.plans.updates import store_tables
 from ledgerlake.session import scratch_folder
-from ledgerlake.streaming.snapshots import earlier, partition, snapshot
+from ledgerlake.sinks.store import Store
+from ledgerlake.sinks.tables import stage
+from ledgerlake.streaming.snapshots import earlier, partition
 from ledgerlake.streaming.sources import archive_stream
 
 # How long a block version's first fetch is remembered for deduplication.
@@ -90,40 +91,45 @@ def _l1_fetches(batch: DataFrame) -> DataFrame:
                          hexnum.hex_to_long(F.get_json_object("_f.payload", "$.l1BatchNumber")).alias("l1_batch_number"))
 
 
-L1_STATE_DDL = "chain_id bigint, block_number bigint, fetched_at timestamp, l1_batch_number bigint"
+#: What is kept of each block, in the stored tables ``loaded`` and ``waiting``.
+HELD = ["chain_id", "block_number", "fetched_at", "l1_batch_number"]
 
 
 def l1_holdback_batches(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = True):
     """Load ZKsync blocks only below the first block whose latest fetch lacks its L1 batch.
 
-    Waiting blocks live in a pending table (one snapshot per micro-batch).
-    Each batch merges its fetches into the previous snapshot, keeps the
-    latest fetch per block, cuts each chain at its lowest block without an L1
-    batch, appends the blocks below the cut to ``loaded`` and writes the rest
-    as the new snapshot. Nothing waiting is ever dropped as late. A late block
-    without an L1 batch calls back the loaded blocks above it: they wait again.
+    Each micro-batch merges its fetches with the waiting blocks, keeps the
+    latest fetch of each, cuts each chain at its lowest block without an L1
+    batch and loads the blocks below the cut. Nothing that waits is ever dropped
+    as late. A late block without an L1 batch calls back the loaded blocks above
+    it: they wait again. Of the loaded blocks only files are read that can hold
+    the batch's own or those called back. Both tables change together, and a
+    replayed batch changes nothing.
     """
-    pending_dir, loaded_dir = f"{root}/pending", f"{root}/loaded"
+    store = Store(stream.sparkSession, f"{root}/blocks")
     key = ["chain_id", "block_number"]
 
-    def latest(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy(*key).agg(F.max(F.struct("fetched_at", "l1_batch_number")).alias("_s"))
-        return best.select(*key, "_s.fetched_at", "_s.l1_batch_number")
+    def held(version, table: str, files: set[str] | None = None) -> DataFrame:
+        if table not in version.schemas:
+            return store.spark.createDataFrame([], "chain_id bigint, block_number bigint, fetched_at timestamp, l1_batch_number bigint")
+        return store.read(version, table, files).select(*HELD)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        loaded = latest(earlier(spark, loaded_dir, batch_id, L1_STATE_DDL).drop("batch_id"))
-        fetched = snapshot(spark, pending_dir, batch_id, L1_STATE_DDL).unionByName(_l1_fetches(batch))
-        merged = latest(fetched.unionByName(loaded.join(fetched.select(*key).distinct(), key, "left_semi")))
-        # One row per chain: bounded by the chains metadata, safe to broadcast.
-        cuts = merged.groupBy("chain_id").agg(
-            F.min(F.when(F.col("l1_batch_number").isNull(), F.col("block_number"))).alias("cut"))
-        recalled = (loaded.join(F.broadcast(cuts), "chain_id").where(F.col("block_number") > F.col("cut")).drop("cut")
-                    .join(merged.select(*key), key, "left_anti"))
-        j = merged.unionByName(recalled).join(F.broadcast(cuts), "chain_id")
-        j = j.withColumn("_ready", F.col("cut").isNull() | (F.col("block_number") < F.col("cut")))
-        j.where(F.col("_ready")).drop("_ready", "cut").write.mode("overwrite").parquet(partition(loaded_dir, batch_id))
-        j.where(~F.col("_ready")).drop("_ready", "cut").write.mode("overwrite").parquet(partition(pending_dir, batch_id))
+        version, new = store.version(), stage(_l1_fetches(batch))
+        again = held(version, "loaded", store.files_holding(version, "loaded", new)).join(new.select(*key), key, "left_semi")
+        known = new.unionByName(held(version, "waiting")).unionByName(again)
+        merged = stage(known.groupBy(*key).agg(F.max(F.struct("fetched_at", "l1_batch_number")).alias("s")).select(*key, "s.*"))
+        # One row per chain.
+        cuts = merged.where("l1_batch_number is null").groupBy("chain_id").agg(F.min("block_number").alias("cut"))
+        lowest = {r.chain_id: r.cut for r in cuts.collect()}
+        above = {f.file for f in version.of("loaded") if f.highest > lowest.get(f.chain_id, f.highest)}
+        recalled = held(version, "loaded", above).join(merged, key, "left_anti")
+        rows = merged.unionByName(recalled).join(F.broadcast(cuts), "chain_id", "left")
+        ready = F.col("cut").isNull() | (F.col("block_number") < F.col("cut"))
+        # Of the files read for a recall, blocks below the cut just stay as they are.
+        stored = rows.select(*HELD, F.to_date("fetched_at").alias("block_date"), F.col("block_number").alias("fetched_block"), ready.alias("ready"))
+        store_tables(store, {"loaded": stored.where("ready").drop("ready"), "waiting": stored.where("not ready").drop("ready")}, rows.select(*key))
+        store.remove_replaced()
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")).start()
@@ -134,16 +140,15 @@ def l1_holdback_batches(stream: DataFrame, root: str, checkpoint_dir: str, avail
 
 def holdback_report(spark: SparkSession, root: str) -> DataFrame:
     """Per ZKsync chain: highest and count of loaded blocks, and the lowest block still waiting on its L1 batch."""
-    pending = snapshot(spark, f"{root}/pending", 1 << 62, L1_STATE_DDL)
-    loaded = earlier(spark, f"{root}/loaded", 1 << 62, L1_STATE_DDL).join(
-        pending.select("chain_id", "block_number"), ["chain_id", "block_number"], "left_anti")
-    done = loaded.groupBy("chain_id").agg(F.max("block_number").alias("max_block"),
-                                          F.countDistinct("block_number").alias("blocks"))
-    waiting = pending.groupBy("chain_id").agg(
+    store = Store(spark, f"{root}/blocks")
+    version = store.version()
+    if not version.schemas:
+        return spark.createDataFrame([], HOLDBACK_DDL)
+    done = store.read(version, "loaded").groupBy("chain_id").agg(F.max("block_number").alias("max_block"), F.count("*").alias("blocks"))
+    waiting = store.read(version, "waiting").groupBy("chain_id").agg(
         F.min(F.when(F.col("l1_batch_number").isNull(), F.col("block_number"))).alias("first_waiting"))
-    j = done.join(waiting, "chain_id", "full")
-    return j.select("chain_id", "max_block", F.coalesce(F.col("blocks"), F.lit(0).cast("long")).alias("blocks"),
-                    "first_waiting")
+    return done.join(waiting, "chain_id", "full").select(
+        "chain_id", "max_block", F.coalesce("blocks", F.lit(0)).cast("long").alias("blocks"), "first_waiting")
 
 
 def stream_l1_holdback(spark: SparkSession, base_dir: str) -> DataFrame:

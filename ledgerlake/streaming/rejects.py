@@ -3,8 +3,8 @@
 Every arriving fetch is judged alone and leaves one narrow verdict. A unit
 (a block, a receipt list or a transaction's trace) that a micro-batch touches
 gets a new entry from all of its verdicts so far, so batches may come in any
-order and size. Verdicts and entries are stored per micro-batch; a replayed
-batch overwrites its own.
+order and size. Of the stored verdicts only files are read that can hold the
+batch's blocks, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import blocks as blocks_op
+from ledgerlake.plans.updates import store_tables
 from ledgerlake.session import scratch_folder, ship_package
+from ledgerlake.sinks.store import Store
 from ledgerlake.sinks.tables import stage
-from ledgerlake.streaming.snapshots import earlier, partition
 from ledgerlake.streaming.sources import archive_stream
 
 UNIT = ["feed", "chain_id", "block_number", "tx_hash"]
 UNIT_DDL = "feed string, chain_id bigint, block_number bigint, tx_hash string"
-VERDICT_DDL = f"{UNIT_DDL}, fetched_at timestamp, rejected boolean, content string"
 ENTRY_DDL = f"{UNIT_DDL}, rejections bigint, first_rejected_at timestamp, repaired_at timestamp"
 
 
@@ -83,15 +83,19 @@ def keep_ledger(spark: SparkSession, base_dir: str, root: str, files_per_trigger
     ship_package(spark)
     arriving = verdicts(*(archive_stream(spark, base_dir, name, files_per_trigger) for name in ("raw_blocks", "raw_receipts", "raw_traces")))
 
+    store = Store(spark, f"{root}/ledger")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        new = stage(batch.distinct())
-        known = earlier(session, f"{root}/verdicts", batch_id, VERDICT_DDL).drop("batch_id")
-        touched = new.select(*(F.col(c).alias(f"new_{c}") for c in UNIT)).distinct()
-        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in UNIT))
-        of_touched = known.join(touched, same, "left_semi").unionByName(new)
-        new.write.mode("overwrite").parquet(partition(f"{root}/verdicts", batch_id))
-        entries(of_touched).write.mode("overwrite").parquet(partition(f"{root}/entries", batch_id))
+        new, version = stage(batch.distinct()), store.version()
+        touched = new.select("chain_id", "block_number").distinct()
+        known = new
+        if version.schemas:
+            stored = store.read(version, "verdicts", store.files_holding(version, "verdicts", touched)).select(*new.columns)
+            known = stage(new.unionByName(stored.join(touched, ["chain_id", "block_number"], "left_semi")).distinct())
+        source = F.col("block_number").alias("fetched_block")
+        store_tables(store, {"verdicts": known.select("*", F.to_date("fetched_at").alias("block_date"), source),
+                             "entries": entries(known).select("*", F.to_date("first_rejected_at").alias("block_date"), source)}, touched)
+        store.remove_replaced()
 
     start = arriving.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
     query = (start.trigger(availableNow=True) if available_now else start.trigger(processingTime=processing_time)).start()
@@ -101,10 +105,10 @@ def keep_ledger(spark: SparkSession, base_dir: str, root: str, files_per_trigger
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The newest entry of every unit."""
-    versions = earlier(spark, f"{root}/entries", 2**62, ENTRY_DDL)
-    newest = versions.groupBy(*UNIT).agg(F.max(F.struct("batch_id", "rejections", "first_rejected_at", "repaired_at")).alias("e"))
-    return newest.select(*UNIT, "e.rejections", "e.first_rejected_at", "e.repaired_at")
+    """The entry of every unit with a rejected fetch."""
+    store = Store(spark, f"{root}/ledger")
+    version = store.version()
+    return store.read(version, "entries").drop("block_date") if version.schemas else spark.createDataFrame([], ENTRY_DDL)
 
 
 def load_reject_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
