@@ -1,10 +1,11 @@
 """Finds licence notices in texts by the places of their rarest words. Everything is a column expression.
 
 Each text is looked up by the licence words that it holds, those first that are
-rarest in the corpus at hand. The rarest one of a notice's key phrase is the
-notice's anchor in this text: each of its places says where the notice may
-begin, and the notice counts if its key phrase is there. A key phrase cannot
-stand where its anchor doesn't, so the corpus decides on the work, not on labels.
+rarest in the corpus at hand. The two rarest of a notice's key phrase are its
+anchors in this text: by their places in the phrase each says where it may
+begin, and only where both agree is it looked at. The notice counts if the key
+phrase stands there word for word, and enough of the notice around it. A phrase
+cannot stand where its anchors don't, so the corpus decides on the work, not on labels.
 """
 
 from __future__ import annotations
@@ -18,18 +19,31 @@ from ledgerlake.llm.frames import keyed_texts, let
 
 #: Phrases that name a licence by themselves, wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Label, wording of the notice, and the key phrase in it, which names the licence also where the rest is worded otherwise.
+#: Label, wording of the notice, and the key phrase in it, without which it doesn't count.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    ("apache-2.0", "licensed under the apache license 2 0", "apache license 2 0"),
     ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("gpl", "licensed under the gnu general public license version", "general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+     "hereby granted free of charge to any person"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+     "redistribution and use in source and binary forms"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "licensed under the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+     "terms of the gnu general public license"),
+    ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
+    ("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc0", "dedicated to the public domain under cc0 1 0 universal", "cc0"),
+    ("cc0", "under cc0", "cc0"),
 ]
+#: Share of a notice's words that must stand in their places beside the key phrase.
+LEAST_SHARE = 0.4
 #: The last word of each phrase, by which it is looked up.
 LEADS = sorted({p.split()[-1] for p in PHRASES})
 
@@ -60,10 +74,10 @@ def _starts(hits: Column, word: str | Column, place: int | Column) -> Column:
     return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["at"] - place)
 
 
-def _anchor(held: Column, key: list[str]) -> Column:
-    """The rarest word of a key phrase, given a text's licence words by rarity; null if the text lacks a word of the phrase."""
+def _anchors(held: Column, key: list[str]) -> Column:
+    """The two rarest words of a key phrase (one, if it has no more), given a text's licence words by rarity; none if the text lacks a word of the phrase."""
     own = F.array_intersect(held, _strings(key))
-    return F.when(F.size(own) == len(set(key)), F.get(own, F.lit(0)))
+    return F.when(F.size(own) == len(set(key)), F.slice(own, 1, 2)).otherwise(F.array().cast("array<string>"))
 
 
 def _scan(words: Column, counts: dict[str, int]) -> Column:
@@ -75,12 +89,20 @@ def _scan(words: Column, counts: dict[str, int]) -> Column:
         starts = F.filter(_starts(hits, phrase[-1], len(phrase) - 1), lambda s: (s >= 0) & _stands(words, s, phrase))
         return F.transform(starts, lambda s: F.struct(s.alias("at"), F.lit(label).alias("label")))
 
-    def notice_matches(hits: Column, anchor: Column, label: str, wording: list[str], key: list[str]) -> Column:
+    def notice_matches(hits: Column, anchors: Column, label: str, wording: list[str], key: list[str]) -> Column:
         at = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
-        starts = _starts(hits, anchor, F.array_position(_strings(key), anchor).cast("int") - 1)
+
+        def proposed(anchor: Column) -> Column:
+            """Where the key phrase may begin by this word's places; the word may stand in it more than once."""
+            places = F.filter(F.transform(_strings(key), lambda w, i: F.when(w == anchor, i)), lambda i: i.isNotNull())
+            return F.flatten(F.transform(places, lambda place: _starts(hits, anchor, place)))
+
+        starts = F.array_intersect(proposed(F.get(anchors, F.lit(0))), proposed(F.get(anchors, F.size(anchors) - 1)))
         sure = F.filter(starts, lambda s: (s >= 0) & _stands(words, s, key))
-        return F.transform(sure, lambda s: F.struct(F.lit(label).alias("label"), (reduce(Column.__add__, (
-            F.coalesce((F.get(words, s + (k - at)) == w).cast("int"), F.lit(0)) for k, w in enumerate(wording))) / len(wording)).alias("share")))
+        shares = F.transform(sure, lambda s: F.struct(F.lit(label).alias("label"), (reduce(Column.__add__, (
+            F.when((s + (k - at) >= 0) & (F.get(words, s + (k - at)) == w), 1).otherwise(0) for k, w in enumerate(wording))) / len(wording)).alias("share")))
+        return F.when(F.size(anchors) > 0, F.filter(shares, lambda m: m["share"] >= LEAST_SHARE)).otherwise(
+            F.array().cast("array<struct<label:string,share:double>>"))
 
     def found(hits: Column, anchors: Column) -> Column:
         places = [phrase_places(hits, p.split(), label) for p, label in PHRASES.items()]
@@ -93,13 +115,13 @@ def _scan(words: Column, counts: dict[str, int]) -> Column:
             F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce(F.array_max(more["share"]), F.lit(0.0))).alias("score"))))
 
     def looked_up(held: Column, anchors: Column) -> Column:
-        sought = F.array_union(F.array_compact(anchors), F.array_intersect(held, _strings(LEADS)))
+        sought = F.array_union(F.flatten(anchors), F.array_intersect(held, _strings(LEADS)))
         return let(sought, lambda sought: F.when(F.size(sought) > 0, F.filter(
             F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: F.array_contains(sought, h["word"]))
         ).otherwise(F.array().cast("array<struct<word:string,at:int>>")))
 
     return let(F.array_intersect(_strings(rarest_first), words), lambda held: let(
-        F.array(*(_anchor(held, key) for _, _, key in notices)), lambda anchors: let(
+        F.array(*(_anchors(held, key) for _, _, key in notices)), lambda anchors: let(
             looked_up(held, anchors), lambda hits: found(hits, anchors))))
 
 

@@ -142,7 +142,44 @@ def test_licence_labels_do_not_depend_on_other_texts(spark):
     for corpus in (rows, rows.union(more)):
         found = {r.id: r for r in licences.scan_licences(corpus).where("id < 9").collect()}
         assert [found[i].labels for i in range(len(texts))] == list(texts.values())
-        assert (found[0].score, found[1].score, found[4].score) == (0.8, 0.4, 0.25)
+        assert (found[0].score, found[1].score, found[4].score) == (0.8, 0.4, 4 / 7)
+
+
+def plain_licences(text: str) -> tuple:
+    """All columns of the licence scan, by a look at every place for every phrase."""
+    words = [w for w in re.split(r"[\x00-/:-`{-\x7f]+", text.lower()) if w]
+
+    def places(phrase):
+        return [i for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+
+    base = [(i, label) for phrase, label in licences.PHRASES.items() for i in places(phrase.split())]
+    shares = {}
+    for label, wording, key in licences.NOTICES:
+        wording, key = wording.split(), key.split()
+        before = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
+        for start in places(key):
+            share = sum(0 <= start - before + k < len(words) and words[start - before + k] == w for k, w in enumerate(wording)) / len(wording)
+            if share >= licences.LEAST_SHARE:
+                shares[label] = max(share, shares.get(label, 0))
+    named = sorted({label for _, label in base})
+    return (len(words), len(base), min(base)[0] if base else None, max(base)[0] if base else None, named, sorted({*named, *shares}),
+            1.0 if base else max(shares.values(), default=0.0))
+
+
+def test_licences_equal_a_plain_search(spark, docs):
+    # Made-up texts: notices whole, cut, changed, repeated and run together, and words of theirs in other senses.
+    rnd = random.Random(2)
+    texts = ["Licensed under the Apache License Version 1.1", "we compared source and binary forms of lead poisoning", None, "", "MIT", "license license mit license"]
+    for _, wording, key in licences.NOTICES:
+        words = wording.split()
+        texts += [wording, key, wording.upper() + " and " + wording, " ".join(words[3:]), " ".join(words[:-1])]
+        words[rnd.randrange(len(words))] = "other"
+        texts += [" ".join(words), " ".join(rnd.sample(words, len(words)))]
+    rows = spark.createDataFrame([(i % 90, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "x")] * 2, "doc_id long, text string, labels string")
+    found = licences.scan_licences(rows)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(str((r.doc_id, *plain_licences(r.text or ""))) for r in rows.collect())
+    assert plain_licences(texts[0])[5] == plain_licences(texts[1])[5] == []
+    assert {r.id: tuple(r)[1:] for r in licences.scan_licences(docs).collect()} == {k: plain_licences(t) for k, t in TEXTS.items()}
 
 
 def test_encoding_equals_the_tokenizer(docs, tokenizer):
