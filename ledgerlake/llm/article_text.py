@@ -8,6 +8,7 @@ document tree. The cheapest cut between the two labels gives each block its own.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -53,6 +54,8 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 LETTERS = re.compile(r"[a-z]+")
+#: Unsure marks within each other that are told apart.
+MOST_MARKS = 8
 
 
 class Element:
@@ -61,36 +64,53 @@ class Element:
     ``leaning`` is 1 for article, -1 for boilerplate, 0 for neither. It is
     ``weak`` if a mere word in a name speaks for boilerplate, and ``firm`` if only
     a <main> inside can change it. ``within`` tells of an article around.
+    ``mark`` is the outermost element that boilerplate is unsure from, ``depth``
+    how many such marks lie within each other.
     """
 
-    __slots__ = ("tag", "parent", "leaning", "weak", "firm", "within", "link")
+    __slots__ = ("tag", "parent", "leaning", "weak", "firm", "within", "link", "mark", "depth")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.leaning, self.weak, self.firm, self.within = (parent.leaning, parent.weak, parent.firm, parent.within) if parent else (0, False, False, False)
         self.link = tag == "a" or bool(parent and parent.link)
+        self.mark, self.depth = (parent.mark, parent.depth) if parent else (None, 0)
         if self.firm and tag != "main" or tag in ("html", "body"):
             return
         words = {w for found in NAMES.findall(attributes) for w in LETTERS.findall("".join(found).lower())} if "=" in attributes else set()
         aside = not words.isdisjoint(ASIDE_WORDS) and words.isdisjoint(LAYOUT_WORDS)
         if tag in ASIDE_TAGS or aside and not words.isdisjoint(READER_WORDS):
-            self.leaning, self.weak, self.firm = -1, False, True
+            self.leaning, self.weak, self.firm, self.mark = -1, False, True, None
         elif tag in ARTICLE_TAGS:
-            self.leaning, self.weak, self.firm, self.within = 1, self.weak and tag != "main", False, True
+            self.leaning, self.weak, self.firm, self.within, self.mark = 1, self.weak and tag != "main", False, True, None
         elif aside:
             self.leaning, self.weak, self.firm = -1, True, not words.isdisjoint(OTHERS_WORDS)
+            self._unsure()
         elif self.weak and self.leaning < 0:
             return
         elif words & ARTICLE_WORDS and tag not in INLINE:
-            self.leaning, self.within = 1, True
+            self.leaning, self.within, self.mark = 1, True, None
         elif tag == "form" or self.leaning < 1 and (tag == "header" or words & {"header", "masthead"}):
             self.leaning = -1  # an article inside still counts, since forms may wrap whole pages
+            self._unsure()
+
+    def _unsure(self) -> None:
+        if self.depth < MOST_MARKS:
+            self.mark, self.depth = self, self.depth + 1
 
 
 def blocks(html: str) -> list[tuple[str, int, Element]]:
     """Each block's text, how many of its characters are in links, and the element that it stands in."""
     found, parts, linked = [], [], 0
     here = holder = Element("", None)
+    opened: Counter[str] = Counter()
+
+    def leave(to: Element) -> None:
+        """Closes all elements inside ``to``."""
+        nonlocal here
+        while here is not to:
+            opened[here.tag] -= 1
+            here = here.parent
 
     def end() -> None:
         nonlocal parts, linked
@@ -129,19 +149,21 @@ def blocks(html: str) -> list[tuple[str, int, Element]]:
         if tag not in INLINE:
             end()
         if token["close"]:
-            up = here
-            while up and up.tag != tag:
-                up = up.parent
-            if up:
-                here = up.parent
-        elif tag not in VOID:
-            if tag in CLOSES_ITSELF:
+            if opened[tag]:  # else nothing to climb to
                 up = here
+                while up.tag != tag:
+                    up = up.parent
+                leave(up.parent)
+        elif tag not in VOID:
+            if any(opened[ended] for ended in CLOSES_ITSELF.get(tag, ())):
+                up, last = here, here
                 while up.parent and (up.tag in INLINE or up.tag in CLOSES_ITSELF[tag]):
-                    here = up.parent if up.tag in CLOSES_ITSELF[tag] else here
+                    last = up.parent if up.tag in CLOSES_ITSELF[tag] else last
                     up = up.parent
+                leave(last)
             if not token["more"].endswith("/"):
                 here = Element(tag, here, token["more"])
+                opened[tag] += 1
         if tag not in INLINE:
             holder = here
     text(html[at:])
@@ -149,9 +171,32 @@ def blocks(html: str) -> list[tuple[str, int, Element]]:
     return found
 
 
+def without_false_marks(found: list[tuple[str, int, Element]]) -> list[tuple[str, int, Element]]:
+    """The blocks, as if no unsure mark had been set on an element that holds most of the page's text outside links.
+
+    A layout, or an article about social history, may have a name that also
+    stands for boilerplate; no boilerplate is longer than the rest of the page.
+    """
+    inside: Counter[Element] = Counter()
+    everything = 0
+    for text, linked, holder in found:
+        plain = max(0, len(text) - linked)
+        everything += 0 if holder.firm and not holder.mark else plain
+        mark = holder.mark
+        while mark:
+            inside[mark] += plain
+            mark = mark.parent.mark
+    out = []
+    for text, linked, holder in found:
+        while holder.mark and 2 * inside[holder.mark] > everything:
+            holder = holder.mark.parent
+        out.append((text, linked, holder))
+    return out
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one to a line. Without any text it is empty."""
-    found = blocks(html)
+    found = without_false_marks(blocks(html))
     marked = any(holder.leaning > 0 for _, _, holder in found)
     ties, edges, last_in = [], [], {}
     for i, (text, linked, holder) in enumerate(found):

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -45,6 +46,23 @@ def test_names_do_not_hide_articles():
         assert main_text(f"<main>{body}</main>{aside}") == kept
 
 
+def test_most_of_the_text_is_no_boilerplate():
+    # Made-up pages; what they name or wrap like boilerplate is the article.
+    line = "This sentence belongs to the article. " * 12
+    body, kept = f"<h1>Title</h1><p>{line}</p><p>{line}</p>", f"Title\n{line.strip()}\n{line.strip()}"
+    around = '<nav>Home</nav>{}<div class="sidebar"><p>Popular now</p></div><footer>Imprint</footer>'
+    for page in (f'<div id="content"><div class="social-history">{body}</div></div>', f'<div class="ad-free">{body}</div>', f"<div><div>{body}</div></div>",
+                 f'<div class="ad-free">{body}<div class="share">Share this</div></div>'):
+        assert main_text(around.format(page)) == kept
+        assert main_text(f'<form action="/">{around.format(page)}</form>') == kept
+
+
+def test_stray_end_tags_cost_little():
+    started = time.process_time()
+    assert main_text("<article><p>Text" + "<b>" * 40_000 + "</i>" * 80_000 + "</p></article>") == "Text"
+    assert time.process_time() - started < 3
+
+
 def test_no_tag_swallows_the_page():
     for tag in ('<video-js id="a"></video-js>', '<svg class="icon"/>', "<svg><text>x</text></svg >", "<button>", '<iframe src="a"/>', "<script>'<!--'</script>"):
         assert main_text(f"<article><p>One {tag}</p><p>Two</p></article>") == "One\nTwo"
