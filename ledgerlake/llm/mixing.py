@@ -9,6 +9,8 @@ from ledgerlake.llm.frames import field
 from ledgerlake.llm.numbering import numbered
 from ledgerlake.session import shared_dir
 
+#: Parts that each source's documents are dealt to.
+SLICES = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,6 +41,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
         full = now
 
 
+def _for_each_slice(sources: DataFrame) -> DataFrame:
+    return sources.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+
+
 def _chance(draw: Column) -> Column:
     """A number from 0 to 1 that a row's hash and the draw's number decide."""
     return F.shiftrightunsigned(F.xxhash64("hash", draw), 11) / 2.0**53
@@ -61,21 +67,25 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     """
     shared_dir(docs.sparkSession)
     text = field(text_column)
+    # Each source is dealt to several tasks, as one may hold a third of all documents.
     sized = docs.select(
         field(id_column).alias("id"), field(source_column).alias("source"), count_words(text).alias("size"),
         # Named sources start with 0, the nameless one is 1, which comes last.
         F.coalesce(F.concat(F.lit("0"), field(source_column)), F.lit("1")).alias("source_key"),
-        F.xxhash64(field(id_column), text).alias("hash")).checkpoint()
+        F.xxhash64(field(id_column), text).alias("hash")).withColumn("slice", F.pmod("hash", F.lit(SLICES)).cast("int")).checkpoint()
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     targets = source_targets(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights, most).select(
         "*", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("rest"))
 
     taken = [F.sum(F.when(_chance(F.lit(i)) < F.col("rest"), F.col("size")).otherwise(0)) for i in range(draws)]
-    tried = sized.join(targets, "source_key").groupBy("source_key").agg(F.first("rest").alias("rest"), F.sum("size").alias("all"), F.array(*taken).alias("taken"))
+    parts = sized.join(_for_each_slice(targets), ["source_key", "slice"]).groupBy("source_key", "slice").agg(
+        F.first("rest").alias("rest"), F.sum("size").alias("all"), *(t.alias(f"taken{i}") for i, t in enumerate(taken)))
+    tried = parts.groupBy("source_key").agg(F.first("rest").alias("rest"), F.sum("all").alias("all"),
+                                            F.array(*(F.sum(f"taken{i}") for i in range(draws))).alias("taken"))
     off = F.transform("taken", lambda words, i: F.struct(F.abs(words - F.col("rest") * F.col("all")).alias("off"), i.alias("draw")))
     chosen = targets.join(tried.select("source_key", F.array_min(off)["draw"].alias("draw")), "source_key").checkpoint()
     copies = F.col("whole") + (_chance(F.col("draw")) < F.col("rest")).cast("long")
-    return sized.join(chosen, "source_key").select("id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return sized.join(_for_each_slice(chosen), ["source_key", "slice"]).select("id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
