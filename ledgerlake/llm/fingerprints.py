@@ -137,12 +137,14 @@ def fingerprint_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links ``a, b`` that join all of ``prints`` (column ``print``, all different) with at most ``bits`` bits between them.
 
     Not every pair is listed, but every pair is joined through listed ones. The
-    upper tree is fitted on a bounded sample; all fingerprints are placed in it
+    upper tree is fitted on a sample of a few for each shard; all fingerprints are placed in it
     and compared exactly. Fingerprints travel in packed arrays.
     """
     spark = prints.sparkSession
-    sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).collect()], np.int64).view(np.uint64)
     depth = max(0, (prints.count() // SHARD).bit_length())
+    # A few points for each shard, however many shards there are, so that these stay equally full.
+    drawn = prints.orderBy(F.xxhash64("print"), "print").limit(max(SAMPLE, 8 << depth)).collect()
+    sample = np.array([r[0] for r in drawn], np.int64).view(np.uint64)
     tree = spark.sparkContext.broadcast(grow(sample, depth))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,6 +191,7 @@ def near_duplicates(docs: DataFrame, words: int, bits: int, id_column: str = "do
     distinct = printed.groupBy("print").agg(F.min("id").alias("least_id")).checkpoint()
     roots = components(fingerprint_links(distinct.select("print"), bits))
     grouped = (distinct.join(roots, distinct["print"] == roots["node"], "left")
-               .select("print", "least_id", F.coalesce("root", "print").alias("group_print")))
-    ids = grouped.groupBy("group_print").agg(F.min("least_id").alias("group_id"))
+               .select("print", "least_id", F.coalesce("root", "print").alias("group_print"))).checkpoint()
+    # Both sides are written first: between plain scans Spark can split the join of a group that has very many members.
+    ids = grouped.groupBy("group_print").agg(F.min("least_id").alias("group_id")).checkpoint()
     return printed.join(grouped.join(ids, "group_print").drop("least_id"), "print").select("id", "print", "group_print", "group_id")

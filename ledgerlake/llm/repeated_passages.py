@@ -29,6 +29,8 @@ from ledgerlake.session import ship_package
 
 #: Text bytes that a shelf is meant to hold. A longer document has a shelf to itself at most.
 SHELF_BYTES = 8_000_000
+#: Small corpora are dealt to as many shelves, so that their passages are found by the same way.
+LEAST_SHELVES = 8
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ODD_INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
@@ -202,7 +204,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     rows = docs.select(*(field(c).alias(n) for c, n in zip(carried, names)))
     key, text = F.coalesce(F.col(names[at_id]).cast("long"), F.lit(-2**63)), F.col(names[at_text])
     total = rows.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    slots = shelves = max(1, total // SHELF_BYTES)
+    slots = shelves = max(LEAST_SHELVES, total // SHELF_BYTES)
     # Wide enough that few runs meet by chance; those only cost a comparison of whole passages.
     bits = min(62, max(32, int(total).bit_length() + 16))
     borders = np.array(rows.agg(F.percentile_approx(key, [i / shelves for i in range(1, shelves)] or [0.5], 10 * shelves + 100))

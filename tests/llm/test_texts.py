@@ -238,3 +238,21 @@ def test_pipeline(spark, docs, tmp_path):
     assert all(len(c) == 1 for c in copies.values())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(left)
+
+
+def test_stages_take_odd_tables(spark, docs, tmp_path):
+    # Null ids, repeated rows, and extra columns named like the stages' own.
+    extra = ("n_words", "n_removed", "kept_text", "id", "print", "group_id", "failed")
+    table = docs.select("doc_id", "text", F.lit("en").alias("lang"), "source", F.char_length("text").cast("long").alias("n_chars"),
+                        *(F.lit(name).alias(name) for name in extra))
+    table = table.union(table.where("doc_id in (1, 2)")).union(table.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
+    for rows in (table, table.limit(0)):
+        kept = rows
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            kept = stage(spark, kept, str(tmp_path))
+            assert kept.columns == table.columns
+            kept = spark.createDataFrame(kept.collect(), table.schema)
+            assert all(r[name] == name for r in kept.collect() for name in extra)
+        texts = [r.text for r in kept.collect() if r.text]  # a text may lose all its words
+        assert len(texts) == len(set(texts)) and bool(texts) == (rows is table)
+        assert bool(corpus_pipeline.pack_sequences(spark, kept, str(tmp_path)).count()) == bool(texts)
