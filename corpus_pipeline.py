@@ -45,13 +45,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
     """All documents, without passages of 20 words or more that an earlier one holds.
 
     A text that loses words has one blank between those left; the others are
-    unchanged. ``n_chars`` follows the text. Extra columns that are named like
-    results of the search for passages are left out.
+    unchanged. ``n_chars`` follows the text. Other columns stay, whatever their names.
     """
-    searched = remove_repeats(docs, width=20)
-    own = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_text")]
-    changed = searched.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*own)
+    places = {c: f"in{i}" for i, c in enumerate(docs.columns)}
+    searched = remove_repeats(docs.toDF(*places.values()), width=20, id_column=places["doc_id"], text_column=places["text"])
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(places["text"]))
+    now = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return searched.select(*(now.get(c, F.col(place)).alias(c) for c, place in places.items()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
