@@ -127,7 +127,7 @@ def logs_table_rows(logs: DataFrame) -> DataFrame:
     )
     safe_secs = F.when(F.coalesce(time_ok, F.lit(False)), secs)
     return logs.select(
-        "chain_id", "key_block", "rpos", "lpos",
+        "chain_id", "key_block", "rpos", "lpos", "l",
         ids.log_id(F.col("chain_id"), l["transactionHash"], hexnum.hex_to_long(l["logIndex"])).alias("id"),
         timefn.utc_timestamp(safe_secs).alias("block_time"),
         timefn.utc_date(safe_secs).alias("block_date"),

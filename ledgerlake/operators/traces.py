@@ -63,6 +63,7 @@ FRAME_FIELDS = [
     T.StructField("input", T.StringType()),
     T.StructField("output", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("inner_gas", T.StringType()),   # gas used by its direct calls together
     T.StructField("undone", T.BooleanType()),     # the frame, or one above it, has an error
     T.StructField("frame_ok", T.BooleanType()),   # every frame of the tree decodes
 ]
@@ -128,6 +129,7 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
                      out_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Walk every payload's call tree with a stack; emit one output row per frame."""
     names = passthrough + [f.name for f in FRAME_FIELDS]
+    sums_gas = "inner_gas" in out_schema.names
 
     def empty() -> dict[str, list]:
         return {n: [] for n in names}
@@ -183,6 +185,9 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch], passthrough: list[str],
                 out["gas"].append(gas)
                 out["gas_used_hex"].append(_text(frame.get("gasUsed")))
                 out["gas_used"].append(gas_used)
+                # Only where asked for, as it reads each call's gas twice.
+                inner = sum(int(_uint256_text(c.get("gasUsed"))[0] or 0) for c in children) if sums_gas else 0
+                out["inner_gas"].append(str(inner))
                 out["input"].append(_text(frame.get("input")))
                 out["output"].append(_text(frame.get("output")))
                 out["error"].append(error)
@@ -265,16 +270,15 @@ def with_block_context(tx_rows: DataFrame, blocks_table: DataFrame, positions: D
     }).drop("_block_hash")
 
 
-def usable_frames(raw_traces: DataFrame, blocks_table: DataFrame, positions: DataFrame,
-                  fields: list[str] | None = None) -> DataFrame:
+def usable_frames(raw_traces: DataFrame, blocks_table: DataFrame, positions: DataFrame, fields: list[str]) -> DataFrame:
     """Frames that the traces table holds, with their block's context and the named ``fields``."""
     trees = with_block_context(chosen_trees(raw_traces), blocks_table, positions, raw_traces)
-    return flatten_frames(trees, fields and [*fields, "frame_ok"]).where(F.col("frame_ok"))
+    return flatten_frames(trees, [*fields, "frame_ok"]).where(F.col("frame_ok"))
 
 
 def traces_table(raw_traces: DataFrame, blocks_table: DataFrame, positions: DataFrame) -> DataFrame:
     """Rows of the traces table, in stored column order, for every usable frame."""
-    frames = usable_frames(raw_traces, blocks_table, positions)
+    frames = usable_frames(raw_traces, blocks_table, positions, TRACES_COLUMNS)
     return frames.select(
         ids.trace_id(F.col("chain_id"), F.col("tx_hash"), F.col("trace_type"), F.col("trace_address")).alias("id"),
         *TRACES_COLUMNS[1:],

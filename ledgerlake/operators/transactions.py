@@ -232,8 +232,11 @@ def paired_rows(decoded_blocks: DataFrame, raw_receipts: DataFrame,
 
 
 def typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
-                 times: DataFrame | None = None, families: tuple[chains.Family, ...] = ()) -> DataFrame:
-    """Transactions paired with their receipts, typed, each with the ``reject_reason`` that keeps it out of the table."""
+                 times: DataFrame | None = None, families: tuple[chains.Family, ...] = (), kept: tuple[str, ...] = ()) -> DataFrame:
+    """Transactions paired with their receipts, typed, each with the ``reject_reason`` that keeps it out of the table.
+
+    ``kept`` may name the payload objects themselves, ``t`` and ``r``.
+    """
     p = paired_rows(decoded_blocks, raw_receipts, times)
     extra = ["foreign_times"] if times is not None else []
     p = p.select("chain_id", "key_block", "time_s", *extra, "pos", "r", "n_receipts", *parse_tx(F.col("tx"), families))
@@ -263,7 +266,7 @@ def typed_pairs(decoded_blocks: DataFrame, raw_receipts: DataFrame,
         "blob_versioned_hashes", "max_fee_per_blob_gas", "blobs", "commitments", "proofs",
         F.col("tx_l1_batch_number").alias("l1_batch_number"),
         F.col("tx_l1_batch_tx_index").alias("l1_batch_tx_index"),
-        *extra_columns(families), reason.alias("reject_reason"),
+        *extra_columns(families), reason.alias("reject_reason"), *kept,
     )
 
 

@@ -13,7 +13,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import types as T
 
-from ledgerlake.plans import checks, loads, metrics, reports, tables
+from ledgerlake.plans import checks, conformity, loads, metrics, reports, tables
 from ledgerlake.sinks import tables as sink
 from ledgerlake.sources.archives import SCHEMAS
 
@@ -262,6 +262,6 @@ def test_rows_that_do_not_fit_their_table_are_named(spark):
     rows = spark.createDataFrame(
         [("a", 1, "5", "7", "x"), ("b", 1, str(2**63), "7", "x"), ("c", 1, "5", str(10**38), "x"), ("d", None, "5", "7", "x"), ("e", 1, "5", None, "x")],
         "id string, chain_id long, gas_used string, gas_price string, unknown string")
-    valid, verdicts = loads.conform(rows, "transactions", T.StructType.fromDDL("chain_id long, id string, gas_used long, gas_price decimal(38,0)"))
+    valid, verdicts = conformity.conform(rows, "transactions", T.StructType.fromDDL("chain_id long, id string, gas_used long, gas_price decimal(38,0)"))
     assert valid.columns == ["chain_id", "id", "gas_used", "gas_price"] and sorted(map(plain, valid.collect())) == [(1, "a", 5, 7), (1, "e", 5, None)]
     assert {r.id: r.reason for r in verdicts.collect()} == {"a": None, "b": "gas_used", "c": "gas_price", "d": "chain_id", "e": None}
