@@ -194,25 +194,27 @@ def log_index_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trace_tree_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per flattened tree: roots, unique paths, orphans and whether child counts add up."""
-    f = traces_op.frame_rows(ChainTables(spark, base_dir).archive.raw_traces).select(
-        "chain_id", "tx_hash", "trace_address", "subtraces")
-    key = ["chain_id", "tx_hash"]
-    paths = f.select(*key, F.col("trace_address").alias("parent")).distinct().withColumn("_found", F.lit(True))
-    children = f.where(F.size("trace_address") > 0).select(
-        *key, F.slice("trace_address", 1, F.size("trace_address") - 1).alias("parent"))
-    orphans = (children.join(paths, key + ["parent"], "left").where(F.col("_found").isNull())
-               .groupBy(*key).agg(F.count(F.lit(1)).alias("orphans")))
-    g = f.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("frames"),
-        F.count(F.when(F.size("trace_address") == 0, 1)).alias("roots"),
-        F.countDistinct("trace_address").alias("unique_paths"),
-        F.sum("subtraces").alias("subtrace_sum"),
-    )
-    j = g.join(orphans, key, "left").withColumn("orphans", F.coalesce(F.col("orphans"), F.lit(0)))
+    """Per flattened tree: roots, unique paths, orphans and whether child counts add up.
+
+    Trees are flattened once. Each frame counts at its own path and at that of
+    its parent, so a parent that is missing shows as a path with calls but no frame.
+    """
+    f = traces_op.frame_rows(ChainTables(spark, base_dir).archive.raw_traces, ["subtraces"])
+    key, depth = ["chain_id", "tx_hash"], F.size("trace_address")
+
+    def at(path: Column, own: int, subtraces: Column) -> Column:
+        return F.struct(path.alias("path"), F.lit(own).alias("own"), subtraces.cast("long").alias("subtraces"))
+
+    parent = F.when(depth > 0, at(F.slice("trace_address", 1, F.greatest(depth - 1, F.lit(0))), 0, F.lit(0)))
+    places = f.select(*key, F.explode(F.array_compact(F.array(at(F.col("trace_address"), 1, F.col("subtraces")), parent))).alias("p")).select(*key, "p.*")
+    paths = places.groupBy(*key, "path").agg(F.sum("own").alias("own"), F.count_if(F.col("own") == 0).alias("calls"), F.sum("subtraces").alias("subtraces"))
+    g = paths.groupBy(*key).agg(
+        F.sum("own").alias("frames"), F.sum(F.when(F.size("path") == 0, F.col("own")).otherwise(0)).alias("roots"),
+        F.count_if(F.col("own") > 0).alias("unique_paths"), F.sum(F.when(F.col("own") == 0, F.col("calls")).otherwise(0)).alias("orphans"),
+        F.sum("subtraces").alias("subtrace_sum"))
     ok = ((F.col("roots") == 1) & (F.col("unique_paths") == F.col("frames")) & (F.col("orphans") == 0)
           & (F.col("subtrace_sum") == F.col("frames") - 1))
-    return j.select(*key, "frames", "roots", "unique_paths", "orphans", "subtrace_sum", ok.alias("ok"))
+    return g.select(*key, "frames", "roots", "unique_paths", "orphans", "subtrace_sum", ok.alias("ok"))
 
 
 def reorged_block_versions(spark: SparkSession, base_dir: str) -> DataFrame:

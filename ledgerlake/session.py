@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "ledgerlake",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Staged tables go once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Skip capturing a Python call site for every Column call while plans are built.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     })

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ledgerlake.plans import checks, conformity, loads, metrics, reports, tables
-from ledgerlake.sinks import tables as sink
+from ledgerlake.sinks.store import Store
 from ledgerlake.sources.archives import SCHEMAS
 
 MIDNIGHT = 1_777_852_800
@@ -254,7 +254,9 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, archive, job, columns, row
 
 def test_manifest_counts_the_rows_that_were_written(spark, data_root, tmp_path):
     written = {r.dataset: r.rows for r in loads.fan_out_write(spark, f"{data_root}/sf0.01", warehouse=str(tmp_path)).collect()}
-    recorded = spark.read.parquet(f"{tmp_path}/{sink.MANIFEST}").groupBy("dataset").sum("rows").collect()
+    recorded = {}
+    for f in Store(spark, str(tmp_path)).version().files:
+        recorded[f.table_name] = recorded.get(f.table_name, 0) + f.row_count
     assert dict(recorded) == written == {d: spark.read.parquet(f"{tmp_path}/{d}").count() for d in tables.DATASETS}
 
 

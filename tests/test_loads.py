@@ -5,8 +5,10 @@ from datetime import date, datetime
 
 import pytest
 
-from ledgerlake.plans import loads
+from ledgerlake.plans import checks, drills, loads
+from ledgerlake.plans.tables import ChainTables
 from ledgerlake.sinks import tables as sink
+from ledgerlake.sinks.store import Store
 from ledgerlake.sources.archives import SCHEMAS
 
 FETCHED = datetime(2026, 5, 5)
@@ -70,3 +72,37 @@ def test_requests_load_what_the_gates_admit_and_nothing_twice(spark, archive, tm
     assert stored("logs", "block_time", "tx_hash", "log_index", "address", "topics", "data") == [(time, "0xt2", 4, "0xtoken", ["0xsig"], "0x01")]
     assert stored("traces", "block_hash", "tx_index", "trace_type", "trace_address", "subtraces", "value", "gas_used") == [
         ("0xb2", 0, "call", [], 1, "16", "8"), ("0xb2", 0, "call", [0], 0, "16", "8")]
+
+
+def test_stopped_loads_end_like_clean_ones(spark, archive):
+    resumed = {tuple(r) for r in drills.resume_backfill(spark, archive).collect()}
+    assert resumed == {(1, "blocks", 1, 1, 1, 1), (2, "blocks", 1, 2, 2, 2), (2, "transactions", 1, 2, 2, 2), (2, "logs", 1, 2, 2, 2),
+                       (2, "traces", 1, 2, 2, 4), (3, "blocks", 4, 4, 1, 1), (4, "logs", None, None, 0, 0)}
+
+
+def test_overlapping_appends_store_each_row_once(spark, archive):
+    ids = [r.insert_id for r in drills.idempotent_append(spark, archive).collect()]
+    assert len(ids) == len(set(ids)) == 5 + 5 + 5 + 10
+
+
+def test_high_water_marks(spark, archive, tmp_path):
+    assert {tuple(r) for r in drills.table_high_water(spark, archive).collect()} == {(CHAIN, d, 9) for d in ("blocks", "transactions", "logs", "traces")}
+    # One table of blocks up to 3, one without rows; the others are missing.
+    store, t = Store(spark, str(tmp_path)), ChainTables(spark, archive)
+    assert store.version().high_water() == {}
+    for name, rows in {"blocks": t.sourced("blocks").where("block_number < 4"), "logs": t.sourced("logs").where("false")}.items():
+        store.commit(store.version(), store.write(name, rows), schemas={name: rows.drop("fetched_block").schema})
+    assert store.version().high_water() == {(CHAIN, "blocks"): 3} and store.read(store.version(), "logs").count() == 0
+
+
+def test_many_writes_are_merged_by_day(spark, archive):
+    found = {r.dataset: (r.rows, r.chains, r.files_before > 1, r.files_after) for r in drills.compact_stored_days(spark, archive, writes=3).collect()}
+    assert found == {"blocks": (5, 1, True, 1), "transactions": (5, 1, True, 1), "logs": (5, 1, True, 1), "traces": (10, 1, True, 1)}
+
+
+def test_batch_fields_of_receipts(spark, tmp_path):
+    for chain in (CHAIN, 1):  # only nodes of the ZKsync family have them
+        rows = [(chain, 1, FETCHED, json.dumps([_receipts(1)[0] | {"l1BatchNumber": "0x7", "l1BatchTxIndex": "0x2"}]))]
+        spark.createDataFrame(rows, SCHEMAS["raw_receipts"]).write.parquet(str(tmp_path / f"raw_receipts-{chain}.parquet"))
+    found = {r.chain_id: (r.l1_batch_number, r.l1_batch_tx_index) for r in checks.decode_receipts(spark, str(tmp_path)).collect()}
+    assert found == {CHAIN: (7, 2), 1: (None, None)}
