@@ -1,20 +1,17 @@
 """Stored tables: layout, family schemas, idempotent appends and the load manifest.
 
-A warehouse folder holds one Parquet table per dataset, plus ``_manifest`` and
-``_rejects``, each partitioned by ``namespace`` (a chain's name with '-' made
-'_'); the datasets also by ``block_date``. So one job can write all chains, and
-one chain's part is a table of its own. Appends never overwrite a partition:
-each batch is anti-joined, on insert ids, against the stored rows of its
-own block range (a range filter that reaches the Parquet scan), and only
-new rows are written. Resending a batch, or loading an overlapping range,
-therefore adds nothing twice.
+Beside the tables of a load, its warehouse folder holds ``_manifest`` and
+``_rejects``, partitioned by ``namespace`` (a chain's name with '-' made '_').
+
+``idempotent_append`` adds rows to a plain Parquet table partitioned by
+``block_date``. It never overwrites a partition: each batch is anti-joined, on
+insert ids, against the stored rows of its own block range (a range filter that
+reaches the Parquet scan), and only new rows are written.
 """
 
 from __future__ import annotations
 
-import operator
 import os
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,35 +171,6 @@ ID_COLUMNS = {
 }
 
 
-def append_chains(spark: SparkSession, warehouse: str, table: str, batch: DataFrame, namespaces: dict[int, str]) -> int:
-    """Append a staged batch of several chains, each row to its chain's namespace, in one pass; returns rows written.
-
-    Repeats collapse as in ``idempotent_append``. Chains without a namespace are
-    left out. ``namespaces`` and the block ranges hold one entry per chain.
-    """
-    found = batch.groupBy("chain_id").agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()
-    spans = [(r["chain_id"], namespaces[r["chain_id"]], r["lo"], r["hi"]) for r in found if r["chain_id"] in namespaces]
-    if not spans:
-        return 0
-    ranges = F.broadcast(spark.createDataFrame(spans, "chain_id bigint, namespace string, _lo bigint, _hi bigint"))
-    path, key = os.path.join(warehouse, table), ["namespace", "insert_id"]
-
-    def named(rows: DataFrame) -> DataFrame:
-        return rows.join(ranges, "chain_id").withColumn("insert_id", insert_id_of(table, F.col("_lo")))
-
-    new = named(batch).dropDuplicates(key)
-    if table_exists(spark, path):
-        number = F.col("block_number")
-        touched = reduce(operator.or_, ((F.col("namespace") == name) & (number.between(lo, hi) | number.isNull()) for _, name, lo, hi in spans))
-        stored = spark.read.schema(f"{ID_COLUMNS[table]}, namespace string").parquet(path).where(touched).drop("namespace")
-        new = new.join(named(stored).select(*key), key, "left_anti")
-    new = stage(new.drop("insert_id", "_lo", "_hi"))
-    for family in (chains.ETHEREUM, chains.ZKSYNC):
-        rows = new.where(chains.family_of(F.col("chain_id")) == family).select("namespace", *stored_columns(table, family))
-        rows.hint("rebalance", "namespace", "block_date").write.mode("append").partitionBy("namespace", "block_date").parquet(path)
-    return new.count()
-
-
 def stored_insert_ids(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Insert id, chain, block number and day of every stored row of a table."""
     rows = spark.read.schema(ID_COLUMNS[table]).parquet(path)

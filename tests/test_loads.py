@@ -7,7 +7,6 @@ import pytest
 
 from ledgerlake.plans import checks, drills, loads
 from ledgerlake.plans.tables import ChainTables
-from ledgerlake.sinks import tables as sink
 from ledgerlake.sinks.store import Store
 from ledgerlake.sources.archives import SCHEMAS
 
@@ -62,8 +61,10 @@ def test_requests_load_what_the_gates_admit_and_nothing_twice(spark, archive, tm
         (1, "blocks", 1, 1, 1, 1, 1), (2, "blocks", 1, 2, 2, 2, 1), (2, "transactions", 1, 2, 2, 2, 2), (2, "logs", 1, 2, 2, 2, 2),
         (2, "traces", 1, 2, 2, 4, 4), (3, "blocks", 4, 4, 1, 1, 1), (4, "logs", None, None, 0, 0, 0)}
 
+    store = Store(spark, warehouse)
+
     def stored(table, *columns):
-        return [tuple(r) for r in spark.read.parquet(sink.table_path(warehouse, "era_one", table)).where("block_number = 2").orderBy("id").select(*columns).collect()]
+        return [tuple(r) for r in store.read(store.version(), f"era_one/{table}").where("block_number = 2").orderBy("id").select(*columns).collect()]
 
     time, day = datetime.fromtimestamp(START + 2), date.fromtimestamp(START)
     assert stored("blocks", "block_time", "block_date", "block_hash", "parent_hash", "gas_used", "difficulty", "l1_batch_number") == [
