@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import chains
 from ledgerlake.plans import checks, tables
 from ledgerlake.sources.archives import SCHEMAS
-from ledgerlake.streaming import blocks, loads
+from ledgerlake.streaming import blocks, loads, telemetry
 
 
 def land(spark, folder, name, files, rows):
@@ -42,3 +42,11 @@ def test_follow_head_equals_the_gated_build(spark, data_root):
     built = tables.build_blocks_table(spark, base).join(confirmed, ["chain_id", "block_number"], "left_semi")
     want = built.groupBy("chain_id").agg(F.max("block_number"), F.count("*"))
     assert sorted(map(tuple, loads.follow_chain_head(spark, base).collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_rpc_health_keeps_files_that_land_out_of_order(spark, tmp_path):
+    start = datetime(2026, 5, 4)
+    for i, hour in enumerate((5, 1, 3)):  # made-up requests, the latest of which land first
+        land(spark, tmp_path, "telemetry", i, [(1, start + timedelta(hours=hour), "rpc", "eth_call", True, 0.5, None, None, None)])
+    found = telemetry.stream_rpc_health(spark, str(tmp_path)).select(F.hour("window_start"), "requests").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (3, 1), (5, 1)]
