@@ -32,7 +32,7 @@ MOST_BLOCKS = 10_000
 FOLLOW_DDL = "chain_id bigint, block_number bigint, head bigint"
 
 
-def arrivals(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def arrivals(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Chain and number of the block that each landing row of a raw table belongs to, as a stream."""
     streams = (archive_stream(spark, base_dir, name, files_per_trigger).select("chain_id", "block_number") for name in RAW_TABLES)
     return reduce(DataFrame.unionByName, streams)
@@ -72,7 +72,7 @@ def _start(stream: DataFrame, write, checkpoint_dir: str, available_now: bool, p
 
 
 def micro_batch_load(spark: SparkSession, base_dir: str, root: str,
-                     datasets: tuple[str, ...] = tuple(DATASETS), files_per_trigger: int = 1,
+                     datasets: tuple[str, ...] = tuple(DATASETS), files_per_trigger: int | None = None,
                      available_now: bool = True, processing_time: str = "5 seconds"):
     """Start the load into ``<root>/tables``; with ``available_now`` wait until every landed file is loaded."""
     store, landed = Store(spark, f"{root}/tables"), LandedFiles(spark, base_dir, f"{root}/landed")

@@ -4,6 +4,8 @@ import json
 import os
 from datetime import datetime, timedelta
 
+import pytest
+from made_up import block, fetch, frame, land_all, receipts, trace
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import chains
@@ -50,3 +52,13 @@ def test_rpc_health_keeps_files_that_land_out_of_order(spark, tmp_path):
         land(spark, tmp_path, "telemetry", i, [(1, start + timedelta(hours=hour), "rpc", "eth_call", True, 0.5, None, None, None)])
     found = telemetry.stream_rpc_health(spark, str(tmp_path)).select(F.hour("window_start"), "requests").collect()
     assert sorted(map(tuple, found)) == [(1, 1), (3, 1), (5, 1)]
+
+
+@pytest.mark.parametrize("start", [loads.micro_batch_load])
+def test_files_that_piled_up_take_one_micro_batch(spark, tmp_path, start):
+    for n in range(3):  # made-up fetches
+        land_all(spark, tmp_path, [fetch(1, n, block(n))], [fetch(1, n, receipts(n))], [trace(1, n, frame())], number=n)
+    land(spark, tmp_path, "chain_heads", 0, [(1, datetime(2026, 5, 5), 9)])
+    spark.createDataFrame([(1, "ethereum", "ethereum", 0)], SCHEMAS["chains"]).write.parquet(str(tmp_path / "chains.parquet"))
+    start(spark, str(tmp_path), str(tmp_path / "root"))
+    assert [name for name in os.listdir(tmp_path / "root/checkpoint/offsets") if name.isdigit()] == ["0"]
