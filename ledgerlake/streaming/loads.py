@@ -83,7 +83,7 @@ def micro_batch_load(spark: SparkSession, base_dir: str, root: str,
     return _start(arrivals(spark, base_dir, files_per_trigger), write, f"{root}/checkpoint", available_now, processing_time)
 
 
-def follow_head(spark: SparkSession, base_dir: str, root: str, files_per_trigger: int = 1,
+def follow_head(spark: SparkSession, base_dir: str, root: str, files_per_trigger: int | None = None,
                 available_now: bool = True, processing_time: str = "5 seconds"):
     """Load blocks as they arrive, each once some head poll is its chain's tip buffer ahead of it.
 
