@@ -77,7 +77,7 @@ def entries(judged: DataFrame) -> DataFrame:
     return first.select(*UNIT, "rejections", "first_rejected_at", F.get(later, 0).alias("repaired_at"))
 
 
-def keep_ledger(spark: SparkSession, base_dir: str, root: str, files_per_trigger: int = 1, available_now: bool = True,
+def keep_ledger(spark: SparkSession, base_dir: str, root: str, files_per_trigger: int | None = None, available_now: bool = True,
                 processing_time: str = "5 seconds"):
     """Stream the raw tables into the ledger below ``root``; with ``available_now`` wait until all landed files are judged."""
     ship_package(spark)

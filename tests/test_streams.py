@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import chains
 from ledgerlake.plans import checks, tables
 from ledgerlake.sources.archives import SCHEMAS
-from ledgerlake.streaming import blocks, loads, telemetry
+from ledgerlake.streaming import blocks, loads, rejects, telemetry
 
 
 def land(spark, folder, name, files, rows):
@@ -54,7 +54,7 @@ def test_rpc_health_keeps_files_that_land_out_of_order(spark, tmp_path):
     assert sorted(map(tuple, found)) == [(1, 1), (3, 1), (5, 1)]
 
 
-@pytest.mark.parametrize("start", [loads.micro_batch_load, loads.follow_head])
+@pytest.mark.parametrize("start", [loads.micro_batch_load, loads.follow_head, rejects.keep_ledger])
 def test_files_that_piled_up_take_one_micro_batch(spark, tmp_path, start):
     for n in range(3):  # made-up fetches
         land_all(spark, tmp_path, [fetch(1, n, block(n))], [fetch(1, n, receipts(n))], [trace(1, n, frame())], number=n)
