@@ -90,7 +90,7 @@ class Parent:
 
 
 def _proofs(batches: Iterator[pa.RecordBatch], most_chars: int = 16_000_000) -> Iterator[pa.RecordBatch]:
-    """For each run of leaves, every leaf's siblings and the root that its other digest leads to."""
+    """For each run of leaves, every leaf's siblings and the root that its other digest, or else its own, leads to."""
     parent = lru_cache(256)(Parent)  # neighbouring runs share the nodes above them
     names = [column.split()[0] for column in PROOF.split(", ")]
     types = [pa.int64()] + [pa.string()] * 5
@@ -102,11 +102,11 @@ def _proofs(batches: Iterator[pa.RecordBatch], most_chars: int = 16_000_000) ->
             own = Parent("".join(leaf["digest"] for leaf in run["leaves"])) if run["grouped"] else None
             for slot, leaf in enumerate(run["leaves"]):
                 siblings = (own.siblings(slot) if own else "") + shared
-                folded = run["root"]
-                if leaf["other"] is not None and leaf["other"] != leaf["digest"]:
-                    folded = own.fold(slot, leaf["other"]) if own else leaf["other"]
-                    for node, place in path:
-                        folded = node.fold(place, folded)
+                folded = leaf["digest"] if leaf["other"] is None else leaf["other"]
+                if own:
+                    folded = own.fold(slot, folded)
+                for node, place in path:
+                    folded = node.fold(place, folded)
                 rows.append((leaf["id"], leaf["digest"], run["subroot"], run["root"], siblings, folded))
                 chars += len(siblings)
             if chars > most_chars:

@@ -4,11 +4,12 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import spelling
-from ledgerlake.llm.manifest import prove_rows, row_digest
+from ledgerlake.llm.manifest import _proofs, prove_rows, row_digest
 from ledgerlake.llm.mixing import mix_sources, repeat_rows
 from ledgerlake.llm.numbering import numbered
 
@@ -71,6 +72,16 @@ def test_proofs_lead_to_the_root_unless_a_row_changed(spark):
     assert 0 < sum(w[5] != w[3] for w in want) < len(want)
 
 
+def test_an_unchanged_row_is_folded_up_to_the_root_too():
+    own, beside = digest("own"), digest("beside")
+    for other in (None, own):
+        # The root stated here is made up, so only a fold gives the one that the row leads to.
+        run = {"grouped": False, "leaves": [{"place": 0, "id": 1, "digest": own, "other": other}],
+               "path": [{"slot": 1, "digests": beside + own}], "subroot": own, "root": "stated"}
+        (found,) = _proofs(iter([pa.RecordBatch.from_pylist([run])]))
+        assert found.to_pylist()[0]["folded_root"] == digest(beside, own)
+
+
 def test_a_lone_row_is_its_own_root(spark):
     one = spark.createDataFrame([(1, None, "t")], "doc_id long, source string, text string")
     row = prove_rows(one, F.sha2("text", 256), F.sha2(F.lit("u"), 256)).first()
