@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import traces
@@ -51,3 +52,10 @@ def test_huge_value_is_exact(spark):
     r = _flatten(spark, root).first()
     assert r["value"] == str(2**256 - 1)
     assert r["frame_ok"]
+
+
+def test_many_frames_leave_in_small_batches():
+    # Made-up trees. Only the column asked for leaves, and the memory that it takes doesn't grow with the trees.
+    trees = pa.RecordBatch.from_pydict({"payload": [json.dumps(_frame("CALL"))] * 20_000})
+    found = list(traces._flatten_batches(iter([trees]), [], pa.schema([("raw_type", pa.string())])))
+    assert sum(b.num_rows for b in found) == 20_000 and max(b.num_rows for b in found) < 10_000
