@@ -5,13 +5,13 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
-from made_up import block, fetch, frame, land_all, receipts, trace
+from made_up import FETCHED, block, fetch, frame, land_all, receipts, trace
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import chains
 from ledgerlake.plans import checks, tables
 from ledgerlake.sources.archives import SCHEMAS
-from ledgerlake.streaming import blocks, loads, rejects, telemetry
+from ledgerlake.streaming import blocks, loads, rejects, telemetry, upserts
 
 
 def land(spark, folder, name, files, rows):
@@ -62,3 +62,18 @@ def test_files_that_piled_up_take_one_micro_batch(spark, tmp_path, start):
     spark.createDataFrame([(1, "ethereum", "ethereum", 0)], SCHEMAS["chains"]).write.parquet(str(tmp_path / "chains.parquet"))
     start(spark, str(tmp_path), str(tmp_path / "root"))
     assert [name for name in os.listdir(tmp_path / "root/checkpoint/offsets") if name.isdigit()] == ["0"]
+
+
+def drain_head_lag(stream, out, checkpoint):
+    return upserts.run_to_drain(telemetry.head_lag(stream), telemetry.HEAD_LAG_KEY, out, checkpoint)
+
+
+@pytest.mark.parametrize("name, drain", [
+    ("telemetry", drain_head_lag),
+])
+def test_one_micro_batch_reads_all_files_that_piled_up(spark, tmp_path, name, drain):
+    for n in range(3):  # made-up events and fetches
+        row = (324, FETCHED, "block", "processed", True, 0.5, None, n, 9) if name == "telemetry" else fetch(324, n, block(n))
+        land(spark, tmp_path, name, n, [row])
+    query = drain(blocks.archive_stream(spark, str(tmp_path), name), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert [p.batchId for p in query.recentProgress if p.numInputRows] == [0]
