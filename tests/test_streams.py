@@ -71,6 +71,7 @@ def drain_head_lag(stream, out, checkpoint):
 @pytest.mark.parametrize("name, drain", [
     ("telemetry", drain_head_lag),
     ("raw_blocks", blocks.replay_dedup_batches),
+    ("raw_blocks", blocks.l1_holdback_batches),
 ])
 def test_one_micro_batch_reads_all_files_that_piled_up(spark, tmp_path, name, drain):
     for n in range(3):  # made-up events and fetches
