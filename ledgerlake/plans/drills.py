@@ -7,8 +7,10 @@ folder: loads that stop half-way, overlapping appends, tables in many small file
 from __future__ import annotations
 
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import chains
@@ -18,6 +20,9 @@ from ledgerlake.session import scratch_folder
 from ledgerlake.sinks import tables as sink
 from ledgerlake.sinks.store import Store, compact
 
+#: Independent tables or warehouses that are written at a time.
+SIDE_BY_SIDE = 8
+
 
 def table_high_water(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores all four tables of every chain, then tells each one's highest block."""
@@ -60,24 +65,26 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
     chain_rows = loads._chain_rows(spark, base_dir, None)
     spans = {r["chain_id"]: r for r in t.blocks.groupBy("chain_id").agg(
         F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()}
-    out = None
-    for d in DATASETS:
-        staged = sink.stage(t.table(d).select(*sink.all_columns(d)))
-        for c in chain_rows:
-            family = chains.ZKSYNC if c["chain_id"] in chains.ZKSYNC_CHAIN_IDS else chains.ETHEREUM
-            cols = sink.stored_columns(d, family)
-            path = sink.table_path(wh, c["chain_name"].replace("-", "_"), d)
-            batch = staged.where(F.col("chain_id") == F.lit(c["chain_id"]))
-            sink.create_table(spark, path, batch.select(*cols).schema)
-            span = spans.get(c["chain_id"])
-            if span is not None:
-                mid = (span["lo"] + span["hi"]) // 2
-                sink.idempotent_append(spark, path, batch.where(F.col("block_number") <= mid), d, cols)
-            sink.idempotent_append(spark, path, batch, d, cols)
-            sink.idempotent_append(spark, path, batch, d, cols)
-            ids = sink.stored_insert_ids(spark, path, d)
-            out = ids if out is None else out.unionByName(ids)
-    return out
+
+    def append_all(d: str, staged: DataFrame, c: Row) -> DataFrame:
+        family = chains.ZKSYNC if c["chain_id"] in chains.ZKSYNC_CHAIN_IDS else chains.ETHEREUM
+        cols = sink.stored_columns(d, family)
+        path = sink.table_path(wh, c["chain_name"].replace("-", "_"), d)
+        batch = staged.where(F.col("chain_id") == F.lit(c["chain_id"]))
+        sink.create_table(spark, path, batch.select(*cols).schema)
+        span = spans.get(c["chain_id"])
+        if span is not None:
+            mid = (span["lo"] + span["hi"]) // 2
+            sink.idempotent_append(spark, path, batch.where(F.col("block_number") <= mid), d, cols)
+        sink.idempotent_append(spark, path, batch, d, cols)
+        sink.idempotent_append(spark, path, batch, d, cols)
+        return sink.stored_insert_ids(spark, path, d)
+
+    # Each chain's tables are independent, so their jobs run side by side.
+    with sink.staging_by_chain(spark) as keep, ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        staged = dict(zip(DATASETS, pool.map(keep, [t.table(d).select(*sink.all_columns(d)) for d in DATASETS])))
+        ids = list(pool.map(lambda at: append_all(at[0], staged[at[0]], at[1]), [(d, c) for d in DATASETS for c in chain_rows]))
+    return reduce(DataFrame.unionByName, ids)
 
 
 def resume_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
