@@ -89,15 +89,17 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resume_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid request alone in its warehouse: stopped when only its first table has rows, and only half of them; then resumed."""
-    figures = []
-    with sink.staging_by_chain(spark) as keep:
+
+    def stop_and_resume(req: loads.LoadRequest) -> list[tuple]:
+        store = Store(spark, scratch_folder(spark, "warehouse"))
+        span = loads.loaded_blocks(spark, base_dir, req, builds.states).agg(F.min("block_number"), F.max("block_number")).first()
+        if span[0] is not None:
+            stopped = dataclasses.replace(req, end=(span[0] + span[1]) // 2)
+            loads.run_load(store, base_dir, stopped, datasets=req.datasets[:1], builds=builds)
+        rows = {r["dataset"]: r for r in loads.resume_backfill(store, base_dir, req.request_id, builds).collect()}
+        return [(req.request_id, d, *(tuple(rows[d])[1:] if d in rows else (None, None, 0, 0))) for d in req.datasets]
+
+    with sink.staging_by_chain(spark) as keep, ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         builds = loads.builds_of(ChainTables(spark, base_dir), tuple(DATASETS), keep)
-        for req in loads.valid_requests(spark, base_dir):
-            store = Store(spark, scratch_folder(spark, "warehouse"))
-            span = loads.loaded_blocks(spark, base_dir, req, builds.states).agg(F.min("block_number"), F.max("block_number")).first()
-            if span[0] is not None:
-                stopped = dataclasses.replace(req, end=(span[0] + span[1]) // 2)
-                loads.run_load(store, base_dir, stopped, datasets=req.datasets[:1], builds=builds)
-            rows = {r["dataset"]: r for r in loads.resume_backfill(store, base_dir, req.request_id, builds).collect()}
-            figures += [(req.request_id, d, *(tuple(rows[d])[1:] if d in rows else (None, None, 0, 0))) for d in req.datasets]
+        figures = [row for rows in pool.map(stop_and_resume, loads.valid_requests(spark, base_dir)) for row in rows]
     return spark.createDataFrame(figures, "request_id bigint, dataset string, min_block bigint, max_block bigint, blocks bigint, rows bigint")
