@@ -84,6 +84,25 @@ def test_daily_updates_count_what_changed(spark, tmp_path):
     assert as_built(spark, tmp_path, Store(spark, f"{root}/tables"))
 
 
+def test_updates_move_only_rows_of_their_blocks(spark, tmp_path, monkeypatch):
+    land_all(spark, tmp_path, [fetch(1, n, block(n)) for n in range(1, 9)], [fetch(1, n, receipts(n)) for n in range(1, 9)])
+    touched = spark.createDataFrame([(1, 5), (1, 6)], "chain_id long, block_number long")
+    plans = []
+
+    def build(t, dataset):
+        plans.append(t.archive.raw_blocks._jdf.queryExecution().executedPlan().toString())
+        return t.sourced(dataset)
+
+    store = Store(spark, str(tmp_path / "few"))
+    changes = updates.update_tables(store, str(tmp_path), touched, build=build)
+    # Raw rows of other blocks are dropped where they are read, before any shuffle.
+    assert plans and not any("hashpartitioning" in p for p in plans)
+    monkeypatch.setattr(updates, "SENT_BLOCKS", 1)  # too many to send: the same rows another way
+    many = Store(spark, str(tmp_path / "many"))
+    assert sorted(updates.update_tables(many, str(tmp_path), touched)) == sorted(changes) == [(d, 1, 2, 0, 2) for d in ("blocks", "logs", "transactions")]
+    assert stored(store, "blocks", "id") == stored(many, "blocks", "id")
+
+
 def test_a_block_that_others_name_changes_their_times(spark, tmp_path):
     land_all(spark, tmp_path, [fetch(1, 5, block(5)), fetch(1, 6, block(6)), fetch(1, 5, block(5, day=3), 30)], [fetch(1, 6, receipts(6, named=5))], [])
     root = str(tmp_path / "root")
