@@ -59,3 +59,10 @@ def test_many_frames_leave_in_small_batches():
     trees = pa.RecordBatch.from_pydict({"payload": [json.dumps(_frame("CALL"))] * 20_000})
     found = list(traces._flatten_batches(iter([trees]), [], pa.schema([("raw_type", pa.string())])))
     assert sum(b.num_rows for b in found) == 20_000 and max(b.num_rows for b in found) < 10_000
+
+
+def test_workers_get_small_batches_of_long_payloads(spark):
+    trees = spark.range(40).coalesce(1).select("id", F.concat(F.lit('{"input": "0x'), F.repeat(F.lit("0"), 500_000), F.lit('"}')).alias("payload"))
+    assert traces.flatten_frames(trees, ["subtraces"]).count() == 40  # 20 MB
+    sizes = trees.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r["size"] for r in sizes.collect()) < 4_000_000
